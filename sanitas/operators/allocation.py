@@ -119,7 +119,7 @@ def hash_index(c: str) -> F.Column:
     return F.conv(F.substring(F.md5(F.col(c)), 1, 15), 16, 10).cast("long")
 
 
-def nearest_hospital_lookup(hospitais: DataFrame, municipios: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def nearest_hospital_lookup(hospitais: DataFrame, municipios: DataFrame, with_distance: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Answers of the nearest-hospital policy for every place, not every person.
 
     Returns three small tables, all bounded by municipalities x specialties:
@@ -139,9 +139,9 @@ def nearest_hospital_lookup(hospitais: DataFrame, municipios: DataFrame) -> tupl
     place_specs = place_specs.join(F.broadcast(spec_first.select("_spec")), "_spec", "left_semi")
     near_spec = k_nearest(
         place_specs, sites, 1, ["_pm", "_spec"], "_h", "_plat", "_plon", "_hlat", "_hlon", on=["_spec"]
-    ).select("_pm", "_spec", F.col("_h").alias("_near_spec"))
+    ).select("_pm", "_spec", F.col("_h").alias("_near_spec"), *(["distance_km"] if with_distance else []))
     near_any = k_nearest(places, any_sites, 1, ["_pm"], "_h", "_plat", "_plon", "_hlat", "_hlon").select(
-        "_pm", F.col("_h").alias("_near_any")
+        "_pm", F.col("_h").alias("_near_any"), *(["distance_km"] if with_distance else [])
     )
     return near_spec, near_any, spec_first
 
