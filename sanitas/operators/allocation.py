@@ -23,6 +23,7 @@ from sanitas.functions.geo import haversine_km
 from sanitas.functions.icd import ALL_SPECIALTIES, GENERAL, classify
 from sanitas.functions.text import fold_full, fold_list, fold_loader, utrim
 from sanitas.operators.spatial import DISTANCE_DECIMALS, k_nearest, radius_join
+from sanitas.session import materialize
 
 FOLDED_SPECIALTIES = sorted({s.lower().translate(str.maketrans("ãáàâéêíîóôõúûç", "aaaaeeiiooouuc")) for s in ALL_SPECIALTIES})
 GENERAL_FOLDED = "clinica geral"
@@ -428,7 +429,9 @@ def allocate_patients_capacity(pacientes: DataFrame, hospitais: DataFrame, munic
     for each rank, so the whole job is ``k`` passes of window ranking per
     hospital, with no per-patient loop. Patients left over stay unplaced.
     """
-    short = rank_hospitals_for_patients(pacientes, hospitais, municipios, km=km, k=k)
+    # Each round reads the shortlist and the seats taken so far; both are
+    # materialised so a round's plan does not re-derive every earlier round.
+    short = materialize(rank_hospitals_for_patients(pacientes, hospitais, municipios, km=km, k=k))
     beds = hospitais.select(F.col("codigo").alias("hospital_id"), F.coalesce(F.col("leitos_totais"), F.lit(0)).alias("_free"))
     placed = None
     for r in range(1, k + 1):
@@ -444,6 +447,6 @@ def allocate_patients_capacity(pacientes: DataFrame, hospitais: DataFrame, munic
         w = Window.partitionBy("hospital_id").orderBy(F.col("score").desc(), F.col("patient_id"))
         got = want.join(free, "hospital_id").withColumn("_seat", F.row_number().over(w)).where(F.col("_seat") <= F.col("_free"))
         got = got.select("patient_id", "hospital_id", "distance_km", "has_required_specialty", "priority", F.lit(r).alias("choice"))
-        placed = got if placed is None else placed.unionByName(got)
+        placed = materialize(got if placed is None else placed.unionByName(got))
     p = pacientes.select(F.col("codigo").alias("patient_id"), classify("cid_10", "scored").alias("required_specialty"))
     return p.join(placed, "patient_id", "left")
