@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.operators import allocation, catalog, quality, records
-from sanitas.plans import reports
+from sanitas.plans import reports, store
 from sanitas.plans.model import HealthModel
-from sanitas.sources import fhir, hl7
+from sanitas.sources import fhir, files, hl7
 
 
 def _model(spark: SparkSession, root: str, **kw) -> HealthModel:
@@ -338,3 +338,42 @@ def scan_hl7_messages(spark: SparkSession, root: str) -> DataFrame:
 def hl7_patients(spark: SparkSession, root: str) -> DataFrame:
     return hl7.patients_from_messages(hl7.split_messages(_model(spark, root).raw["mensagens_hl7"]))
 
+
+
+# ------------------------------------------------------------ entity files
+
+
+def scan_csv_entities(spark: SparkSession, folder: str, entity: str = "pacientes") -> DataFrame:
+    """Headed CSV files of one entity as all-text canonical columns plus arquivo."""
+    return files.read_csv_entities(spark, folder, entity)
+
+
+def scan_jsonl_entities(spark: SparkSession, folder: str, entity: str = "pacientes") -> DataFrame:
+    """JSON Lines files of one entity as all-text canonical columns plus arquivo."""
+    return files.read_jsonl_entities(spark, folder, entity)
+
+
+def scan_fhir_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """FHIR Patient resources (JSON lines) flattened to patient columns."""
+    return fhir.flatten_patients(fhir.scan_fhir_files(spark, folder))
+
+
+# ------------------------------------------------------------------ SQL
+
+# Insured patients per state, a typical dashboard question over the stored tables.
+INSURED_BY_STATE_SQL = """
+SELECT e.uf, e.nome AS estado, count(*) AS pacientes
+FROM pacientes p
+JOIN municipios m ON p.cod_municipio = m.codigo_ibge
+JOIN estados e ON m.codigo_uf = e.codigo_uf
+WHERE p.convenio = :convenio
+GROUP BY e.uf, e.nome
+ORDER BY pacientes DESC, e.uf
+"""
+
+
+def query_tables(spark: SparkSession, root: str, sql: str = INSURED_BY_STATE_SQL, args: dict | None = None) -> DataFrame:
+    """Caller SQL, with bound parameters, over the seven stored tables."""
+    m = _model(spark, root)
+    tables = {name: m.table(name) for name in m.STORED_TABLES}
+    return store.query_tables(spark, tables, sql, {"convenio": True} if args is None and sql is INSURED_BY_STATE_SQL else args)
