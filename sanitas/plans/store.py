@@ -21,3 +21,91 @@ def query_tables(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str,
     filters and projections into the plans behind the views."""
     register_views(tables)
     return spark.sql(sql, args=dict(args) if args else None)
+
+
+# ------------------------------------------------------------ versioned store
+#
+# A store is a folder with one sub-folder per table. Every write of a table
+# goes to a new version folder ``<store>/<table>/v-<time>-<id>``; Spark's
+# committer writes ``_SUCCESS`` there only after every task has committed, and
+# readers take the newest version carrying that marker. A reader therefore
+# sees either the old table or the whole new one, never a half-written table,
+# and a job that dies mid-write leaves only an unreferenced folder behind.
+# Old versions are kept for readers still using them; expire them with the
+# store's own retention policy.
+
+# Stored tables in the order a refresh replaces them (references first).
+REFRESH_ORDER = ("estados", "municipios", "cid10", "hospitais", "medicos")
+LINKS_TABLE = "medico_hospital_associacao"
+ALL_TABLES = (*REFRESH_ORDER, "pacientes", LINKS_TABLE)
+# Tables whose replacement changes the doctor links.
+LINK_INPUTS = ("municipios", "hospitais", "medicos")
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def current_version(spark: SparkSession, store: str, name: str) -> str | None:
+    """Path of the newest committed version of ``name``, or None."""
+    fs, table = _fs(spark, f"{store.rstrip('/')}/{name}")
+    if not fs.exists(table):
+        return None
+    versions = sorted(
+        (st.getPath().getName() for st in fs.listStatus(table) if st.isDirectory() and st.getPath().getName().startswith("v-")),
+        reverse=True,
+    )
+    jvm = spark.sparkContext._jvm
+    for v in versions:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(table, f"{v}/_SUCCESS")):
+            return f"{store.rstrip('/')}/{name}/{v}"
+    return None
+
+
+def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+    path = current_version(spark, store, name)
+    if path is None:
+        raise FileNotFoundError(f"no committed version of {name!r} in {store}")
+    return spark.read.parquet(path)
+
+
+def _no_null_arrays(df: DataFrame) -> DataFrame:
+    """Array columns never hold null: null becomes the empty array."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import ArrayType
+
+    return df.select(
+        *[
+            F.coalesce(F.col(f.name), F.array().cast(f.dataType)).alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def write_stored(df: DataFrame, store: str, name: str) -> str:
+    """Stage ``df`` as a new version of ``name`` and return its path; readers
+    switch to it once its write has committed."""
+    import time
+    import uuid
+
+    path = f"{store.rstrip('/')}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _no_null_arrays(df).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def store_summary(spark: SparkSession, store: str, replaced: Mapping[str, bool] | None = None) -> DataFrame:
+    """One row per stored table: tabela, linhas, substituida."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for name in ALL_TABLES:
+        path = current_version(spark, store, name)
+        if path is None:
+            continue
+        df = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas"))
+        parts.append(df.select(F.lit(name).alias("tabela"), "linhas", F.lit(bool((replaced or {}).get(name, False))).alias("substituida")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
