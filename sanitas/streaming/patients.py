@@ -25,6 +25,8 @@ once per batch; that is the price of exactness under two independent keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,12 +54,15 @@ def start_patient_stream(
     store: str,
     checkpoint: str,
     available_now: bool = True,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the incremental load of the streaming raw patient rows ``source``.
 
     ``municipios``, ``catalog`` and ``hospitais`` are the stored reference
     tables (read once, static). With ``available_now`` the query reads every
     file present and stops; otherwise it keeps watching for new files.
+    ``after_batch`` is called with the newly committed patients table and the
+    batch id, for tables kept current from it.
     """
     spark = source.sparkSession
 
@@ -73,6 +78,8 @@ def start_patient_stream(
         load = _load(spark.read.parquet(_history_path(store)).drop("lote"))
         write_stored(load.stored_full.select(*STORED_COLUMNS), store, "pacientes")
         write_stored(load.rejected, store, "pacientes_rejeitados")
+        if after_batch is not None:
+            after_batch(read_stored(spark, store, "pacientes"), batch_id)
 
     writer = source.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
