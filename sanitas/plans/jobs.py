@@ -353,6 +353,11 @@ def scan_jsonl_entities(spark: SparkSession, folder: str, entity: str = "pacient
     return files.read_jsonl_entities(spark, folder, entity)
 
 
+def scan_xml_entities(spark: SparkSession, folder: str, entity: str = "pacientes") -> DataFrame:
+    """XML files of one entity, one row per complete record element."""
+    return files.read_xml_entities(spark, folder, entity)
+
+
 def scan_fhir_patients(spark: SparkSession, folder: str) -> DataFrame:
     """FHIR Patient resources (JSON lines) flattened to patient columns."""
     return fhir.flatten_patients(fhir.scan_fhir_files(spark, folder))

@@ -28,3 +28,24 @@ def test_fhir_flatten(spark):
     assert got["p1"].nome_completo == "Ana Maria Souza"
     assert got["p1"].genero == "F" and got["p1"].cpf == "2" and got["p1"].cod_municipio == "123"
     assert got["p2"].nome_completo is None and got["p2"].genero is None
+
+
+def test_xml_records_survive_a_cut_off_element(spark, scratch):
+    import os
+
+    from sanitas.sources import files
+
+    # Made-up patient records for the test: mixed tag case, an attribute, an
+    # escaped ampersand, an absent child, an empty child, leading zeros and
+    # inner spaces, then an element cut off before its closing tag.
+    doc = (
+        '<?xml version="1.0"?>\n<PACIENTES>\n'
+        '  <PACIENTE linha="1"><CODIGO>007</CODIGO><Nome_Completo>Ana  Maria &amp; Cia</Nome_Completo><CID-10>J45</CID-10></PACIENTE>\n'
+        '  <paciente linha="2"><codigo> 008 </codigo><cpf></cpf><bairro>Centro</bairro></paciente>\n'
+        '  <Paciente linha="3"><codigo>009</codigo><cpf>123'
+    )
+    with open(os.path.join(scratch, "a.xml"), "w", encoding="utf-8") as fh:
+        fh.write(doc)
+    rows = files.read_xml_entities(spark, scratch, "pacientes").collect()
+    got = sorted((r.codigo, r.nome_completo, r.cpf, r.bairro, r.cid_10, r.arquivo) for r in rows)
+    assert got == [(" 008 ", None, None, "Centro", None, "a.xml"), ("007", "Ana  Maria & Cia", None, None, "J45", "a.xml")]
