@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sanitas.operators import allocation, catalog, quality, records
 from sanitas.plans import reports, store
 from sanitas.plans.model import HealthModel
-from sanitas.sources import fhir, files, hl7
+from sanitas.sources import fhir, files, hl7, workbook
 
 
 def _model(spark: SparkSession, root: str, **kw) -> HealthModel:
@@ -353,6 +353,11 @@ def scan_jsonl_entities(spark: SparkSession, folder: str, entity: str = "pacient
     return files.read_jsonl_entities(spark, folder, entity)
 
 
+def scan_excel_entities(spark: SparkSession, folder: str, entity: str = "pacientes") -> DataFrame:
+    """The first sheet of each workbook of one entity as all-text canonical columns plus arquivo."""
+    return workbook.read_excel_entities(spark, folder, entity)
+
+
 def scan_xml_entities(spark: SparkSession, folder: str, entity: str = "pacientes") -> DataFrame:
     """XML files of one entity, one row per complete record element."""
     return files.read_xml_entities(spark, folder, entity)

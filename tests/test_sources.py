@@ -49,3 +49,44 @@ def test_xml_records_survive_a_cut_off_element(spark, scratch):
     rows = files.read_xml_entities(spark, scratch, "pacientes").collect()
     got = sorted((r.codigo, r.nome_completo, r.cpf, r.bairro, r.cid_10, r.arquivo) for r in rows)
     assert got == [(" 008 ", None, None, "Centro", None, "a.xml"), ("007", "Ana  Maria & Cia", None, None, "J45", "a.xml")]
+
+
+def _tiny_workbook(path, first_rows, second_rows):
+    """A two-sheet workbook with inline-string cells, written with zipfile."""
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+    def sheet(rows):
+        body = "".join(
+            f'<row r="{n}">' + "".join(f'<c r="{chr(65 + j)}{n}" t="inlineStr"><is><t>{v}</t></is></c>' for j, v in enumerate(r) if v is not None) + "</row>"
+            for n, r in enumerate(rows, 1)
+        )
+        return f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>'
+
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="A" sheetId="1" r:id="rId7"/><sheet name="B" sheetId="2" r:id="rId8"/></sheets></workbook>')
+        zf.writestr(
+            "xl/_rels/workbook.xml.rels",
+            f'<Relationships xmlns="{pkg}"><Relationship Id="rId8" Target="worksheets/b.xml"/><Relationship Id="rId7" Target="worksheets/a.xml"/></Relationships>',
+        )
+        zf.writestr("xl/worksheets/a.xml", sheet(first_rows))
+        zf.writestr("xl/worksheets/b.xml", sheet(second_rows))
+
+
+def test_workbook_first_sheet_by_header(spark, scratch):
+    import os
+
+    from sanitas.sources import workbook
+
+    # Made-up patient rows for the test. "cpf" differs from the expected
+    # header "CPF" only in case, so it is not matched; "Bairro" is absent.
+    first = [["Nome Completo", "ID Paciente", "cpf", "Extra", "CID-10"], [" Ana ", "001", "123", "x", None], [None, "002", None, None, "J45"]]
+    _tiny_workbook(os.path.join(scratch, "p.xlsx"), first, [["ID Paciente"], ["999"]])
+    with open(os.path.join(scratch, "bad.XLSX"), "wb") as fh:
+        fh.write(b"not a zip file")
+    rows = workbook.read_excel_entities(spark, scratch, "pacientes").collect()
+    got = sorted((r.arquivo, r.codigo, r.nome_completo, r.cpf, r.bairro, r.cid_10) for r in rows)
+    assert got == [("p.xlsx", "001", " Ana ", None, None, None), ("p.xlsx", "002", None, None, None, "J45")]
