@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sanitas.operators import allocation, catalog, quality, records
 from sanitas.plans import reports, store
 from sanitas.plans.model import HealthModel
-from sanitas.sources import fhir, files, hl7, workbook
+from sanitas.sources import fhir, files, hl7, manifest, workbook
 
 
 def _model(spark: SparkSession, root: str, **kw) -> HealthModel:
@@ -387,3 +387,9 @@ def query_tables(spark: SparkSession, root: str, sql: str = INSURED_BY_STATE_SQL
     m = _model(spark, root)
     tables = {name: m.table(name) for name in m.STORED_TABLES}
     return store.query_tables(spark, tables, sql, {"convenio": True} if args is None and sql is INSURED_BY_STATE_SQL else args)
+
+
+def ingest_manifest(spark: SparkSession, folder: str, manifest_path: str) -> DataFrame:
+    """Read every file the manifest lists into its entity's table, whatever its
+    format, and count the records each file gave (entidade, arquivo, linhas)."""
+    return manifest.ingest_manifest(spark, folder, manifest_path)

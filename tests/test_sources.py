@@ -90,3 +90,57 @@ def test_workbook_first_sheet_by_header(spark, scratch):
     rows = workbook.read_excel_entities(spark, scratch, "pacientes").collect()
     got = sorted((r.arquivo, r.codigo, r.nome_completo, r.cpf, r.bairro, r.cid_10) for r in rows)
     assert got == [("p.xlsx", "001", " Ana ", None, None, None), ("p.xlsx", "002", None, None, None, "J45")]
+
+
+def test_manifest_dispatches_by_extension_and_skips_what_it_cannot_read(spark, scratch):
+    import json
+    import os
+
+    from sanitas.sources import manifest
+
+    # Made-up entity files for the test, one per format, with an upper-case extension.
+    with open(os.path.join(scratch, "estados.CSV"), "w", encoding="utf-8") as fh:
+        fh.write("codigo_uf,uf,nome,latitude,longitude\n35,SP,São Paulo,-23.5,-46.6\n33,RJ,Rio de Janeiro,,\n1,2,3,4,5,6\n")
+    with open(os.path.join(scratch, "estados.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write('{"code": "41", "acronym": "PR", "name": "Paraná"}\n\n{broken\n')
+    with open(os.path.join(scratch, "medicos.xml"), "w", encoding="utf-8") as fh:
+        fh.write("<Medicos><MEDICO><codigo>m1</codigo></MEDICO><medico><codigo>m2</codigo></medico></Medicos>")
+    with open(os.path.join(scratch, "pacientes.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"resourceType": "Patient", "id": "p1"}\n{"resourceType": "Organization", "id": "o1"}\n')
+    with open(os.path.join(scratch, "adt.hl7"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("MSH|^~\\&|A|B|C|D|20250101120000||ADT^A01|C1|P|2.3\rPID|1||id-1||Silva^Ana||19800101|F\rMSH|^~\\&|A|B|C|D|x||ADT^A02|C2|P|2.3\r")
+    with open(os.path.join(scratch, "quebrado.xlsx"), "wb") as fh:
+        fh.write(b"not a workbook")
+    listed = {
+        "estados": ["estados.CSV", "estados.jsonl", "ausente.csv"],
+        "medicos": ["medicos.xml", "quebrado.xlsx"],
+        "pacientes": ["pacientes.json", "adt.hl7", "notas.txt"],
+    }
+    with open(os.path.join(scratch, "manifesto.json"), "w", encoding="utf-8") as fh:
+        json.dump(listed, fh)
+    got = sorted(tuple(r) for r in manifest.ingest_manifest(spark, scratch, os.path.join(scratch, "manifesto.json")).collect())
+    assert got == [
+        ("estados", "estados.CSV", 2),
+        ("estados", "estados.jsonl", 1),
+        ("medicos", "medicos.xml", 2),
+        ("pacientes", "adt.hl7", 1),
+        ("pacientes", "pacientes.json", 1),
+    ]
+    tables = manifest.ingest_files(spark, scratch, manifest.parse_manifest(json.dumps(listed)))
+    estados = sorted((r.arquivo, r.uf, r.latitude) for r in tables["estados"].collect())
+    assert estados == [("estados.CSV", "RJ", None), ("estados.CSV", "SP", "-23.5"), ("estados.jsonl", "PR", None)]
+    assert set(tables["pacientes"].columns) >= {"codigo", "cpf", "bairro", "cid_10", "arquivo"}
+    assert all(os.path.exists(os.path.join(scratch, n)) for n in ("estados.CSV", "quebrado.xlsx", "manifesto.json"))
+
+
+def test_unparsable_manifest_gives_no_rows(spark, scratch):
+    import os
+
+    from sanitas.sources import manifest
+
+    path = os.path.join(scratch, "manifesto.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"estados": ["a.csv"')
+    assert manifest.ingest_manifest(spark, scratch, path).count() == 0
+    assert manifest.parse_manifest('["a.csv"]') == {}
+    assert manifest.ingest_manifest(spark, scratch, os.path.join(scratch, "nao_existe.json")).count() == 0
