@@ -144,3 +144,20 @@ def test_unparsable_manifest_gives_no_rows(spark, scratch):
     assert manifest.ingest_manifest(spark, scratch, path).count() == 0
     assert manifest.parse_manifest('["a.csv"]') == {}
     assert manifest.ingest_manifest(spark, scratch, os.path.join(scratch, "nao_existe.json")).count() == 0
+
+
+def test_csv_malformed_lines_dropped_whatever_is_selected(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from sanitas.sources import files
+
+    path = os.path.join(scratch, "estados.csv")
+    # Made-up rows: two good lines, one with a field too many, one with too few.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("codigo_uf,uf,nome,latitude,longitude\n35,SP,São Paulo,-23.5,-46.6\n33,RJ,Rio,,\n1,2,3,4,5,6\n7,8\n")
+    df = files.read_csv_entities(spark, path, "estados")
+    assert df.count() == 2
+    assert df.select("arquivo").count() == 2
+    assert df.agg(F.count("uf")).first()[0] == 2
