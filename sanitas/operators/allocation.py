@@ -147,6 +147,10 @@ def nearest_hospital_lookup(hospitais: DataFrame, municipios: DataFrame, with_di
     return near_spec, near_any, spec_first
 
 
+# Largest hospital pool (one id and position per row) sent whole to every task.
+POOL_BROADCAST_ROWS = 1_000_000
+
+
 def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame) -> DataFrame:
     """Nearest hospital treating each patient's diagnosis, with fallbacks.
 
@@ -198,6 +202,11 @@ def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, munici
         pos = F.when(in_pool, F.pmod(hash_index("codigo"), F.lit(pool_size))).otherwise(
             -1 - F.pmod(F.xxhash64("codigo"), F.lit(1 << 20))
         )
+        # The pool's size is counted above, so the lookup is broadcast only
+        # when that count proves it small; patient rows then stay in place.
+        # A larger pool is joined by shuffle on the position key.
+        if pool_size <= POOL_BROADCAST_ROWS:
+            indexed = F.broadcast(indexed)
         p = p.withColumn("_pos", pos).join(indexed, "_pos", "left")
         alloc = F.coalesce(F.col("_choice"), F.col("_pool_h"))
     else:

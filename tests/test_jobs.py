@@ -60,3 +60,19 @@ def test_query_tables_binds_parameters(spark, small):
     yes = jobs.query_tables(spark, small, sql, {"c": True}).first()["n"]
     no = jobs.query_tables(spark, small, sql, {"c": False}).first()["n"]
     assert yes + no == jobs.load_patients(spark, small).count()
+
+
+def test_pool_fallback_same_whether_broadcast_or_shuffled(spark, small, monkeypatch):
+    from sanitas.operators import allocation
+    from sanitas.plans.model import HealthModel
+
+    m = HealthModel.from_folder(spark, small)
+    base = m.pacientes_load.stored
+    broadcast = allocation.allocate_patients_nearest(base, m.hospitais, m.municipios)
+    monkeypatch.setattr(allocation, "POOL_BROADCAST_ROWS", 0)
+    shuffled = allocation.allocate_patients_nearest(base, m.hospitais, m.municipios)
+    a = broadcast.select("codigo", "hospital_alocado_id")
+    b = shuffled.select("codigo", "hospital_alocado_id")
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert a.count() == base.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
