@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.ids import repair_id
 from sanitas.functions.text import cpf_key
+from sanitas.operators.components import bipartite_components
 from sanitas.operators.dedupe import ARRIVAL_ORDER
-from sanitas.session import materialize
 
 
 def deduplicate_patients(pacientes_raw: DataFrame) -> DataFrame:
@@ -50,36 +50,6 @@ def repaired_ids(hospitais_raw: DataFrame, medicos_raw: DataFrame, pacientes_raw
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Components of a bipartite record-key graph by min-label propagation.
-
-    ``edges`` has (registro, chave). Every record starts labelled with itself;
-    each round gives every key the smallest label among its records and every
-    record the smallest label among its keys. Rounds repeat until no label
-    changes, however long the chains. Labels are materialised each round so
-    the lineage stays short and a lost executor only costs one round. The
-    per-key minimum is an aggregate combined map-side, so a key shared by a
-    large share of records does not land in one task.
-
-    Returns (registro, pessoa), pessoa being the smallest record of its component.
-    """
-    edges = materialize(edges.distinct())
-    labels = edges.select("registro").distinct().withColumn("pessoa", F.col("registro"))
-    labels = materialize(labels)
-    for _ in range(max_iterations):
-        key_min = edges.join(labels, "registro").groupBy("chave").agg(F.min("pessoa").alias("_k"))
-        rec_min = edges.join(key_min, "chave").groupBy("registro").agg(F.min("_k").alias("_r"))
-        new = labels.join(rec_min, "registro", "left").select(
-            "registro", F.least(F.col("pessoa"), F.coalesce(F.col("_r"), F.col("pessoa"))).alias("pessoa")
-        )
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("pessoa", "_old"), "registro").where(F.col("pessoa") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def link_patient_records(raw: DataFrame, fhir: DataFrame, hl7: DataFrame) -> DataFrame:
     """Group records from all sources into persons: records sharing a repaired id
     or the same 11 CPF digits belong together, transitively.
@@ -101,6 +71,6 @@ def link_patient_records(raw: DataFrame, fhir: DataFrame, hl7: DataFrame) -> Dat
     edges = keyed.select("registro", F.col("_id").alias("chave")).unionByName(
         keyed.where(F.col("_cpf").isNotNull()).select("registro", F.col("_cpf").alias("chave"))
     )
-    labels = connected_components(edges)
+    labels = bipartite_components(edges, "registro", "chave").withColumnRenamed("component", "pessoa")
     sizes = labels.groupBy("pessoa").agg(F.count(F.lit(1)).alias("tamanho"))
     return labels.join(sizes, "pessoa").select("registro", "pessoa", "tamanho")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,3 +52,13 @@ def materialize(df):
     back, cutting its lineage so later plans stay small and restart-safe."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write an intermediate once as a Parquet table in the shared checkpoint
+    folder and read it back. The plan behind it runs a single time, later
+    stages read only the columns they use, and a lost executor costs nothing
+    that was written."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,6 @@
 import random
 
-from sanitas.operators.records import connected_components
+from sanitas.operators.components import bipartite_components, connected_components
 
 
 def test_components_match_union_find(spark):
@@ -9,7 +9,7 @@ def test_components_match_union_find(spark):
     # A long chain, so several rounds are needed.
     edges += [(f"c{i:03d}", f"chain{i}") for i in range(30)] + [(f"c{i:03d}", f"chain{i + 1}") for i in range(30)]
     df = spark.createDataFrame(edges, "registro string, chave string")
-    got = {r.registro: r.pessoa for r in connected_components(df).collect()}
+    got = {r.registro: r.component for r in bipartite_components(df, "registro", "chave").collect()}
 
     parent = {}
 
@@ -27,3 +27,17 @@ def test_components_match_union_find(spark):
         groups.setdefault(find(rec), set()).add(rec)
     for members in groups.values():
         assert {got[m] for m in members} == {min(members)}
+
+
+def test_a_chain_of_a_thousand_records_is_one_person(spark):
+    edges = [(f"r{i:04d}", f"k{i + d}") for i in range(1000) for d in (0, 1)]
+    got = bipartite_components(spark.createDataFrame(edges, "registro string, chave string"), "registro", "chave")
+    assert {(r.component) for r in got.collect()} == {"r0000"}
+    assert got.count() == 1000
+
+
+def test_components_ignore_nulls_self_links_and_repeats(spark):
+    rows = [(1, 2), (2, 1), (2, 3), (5, 5), (None, 7), (9, 8), (9, 8)]
+    got = connected_components(spark.createDataFrame(rows, "a long, b long"), "a", "b")
+    assert sorted(map(tuple, got.collect())) == [(2, 1), (3, 1), (9, 8)]
+    assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
