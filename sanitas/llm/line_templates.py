@@ -28,7 +28,7 @@ def _opening(line: Column) -> Column:
     return F.substring_index(F.trim(line), " ", 2)
 
 
-def recurring_shapes(documents: DataFrame, text: str = "text", depth: int = 3, min_documents: int = 10, min_tokens: int = 3) -> DataFrame:
+def recurring_shapes(documents: DataFrame, text: str = "text", depth: int = 3, min_documents: int = 10, min_tokens: int = 2) -> DataFrame:
     """Digests of the line shapes that recur in at least ``min_documents`` unrelated documents.
 
     The tree's first level is a line's token count, the next ``depth`` levels are
@@ -77,7 +77,7 @@ def recurring_shapes(documents: DataFrame, text: str = "text", depth: int = 3, m
     return same.unionByName(through_template).distinct()
 
 
-def drop_recurring_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 3, min_documents: int = 10, min_tokens: int = 3) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 3, min_documents: int = 10, min_tokens: int = 2) -> DataFrame:
     """Remove lines whose template recurs across unrelated documents.
 
     Every row stays, with its columns as they are but for ``text``, which loses

@@ -1,54 +1,64 @@
-"""Passages that repeat across documents, found line by line."""
+"""Passages that repeat across documents, found by hashing their sentences and lines."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sanitas.session import saved
 
-_LINE = re.compile(r"[^\n]*\S[^\n]*")
-_NOT_WORD = re.compile(r"[\W_]+")
+#: A unit of text: up to the end of its sentence or line.
+_UNIT = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
+_WORD = re.compile(r"[^\W_]+")
 
 
-def text_units(text: Column) -> Column:
-    """The lines of a text that have a word in them: place, start and end (in
-    characters, end exclusive), words, and a digest of the line without case,
-    punctuation and spacing."""
+def text_units(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The sentences of every text, lines being split where they hold several.
 
-    @F.pandas_udf("array<struct<place:int,start:int,end:int,words:int,digest:long>>")
-    def units(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            found = []
-            for m in _LINE.finditer(text or ""):
-                words = _NOT_WORD.sub(" ", m[0].lower()).split()
-                if words:
-                    digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) - 2**63
-                    found.append({"place": len(found), "start": m.start(), "end": m.end(), "words": len(words), "digest": digest})
-            out.append(found)
-        return pd.Series(out)
-
-    return units(text)
+    Returns _key, place (from 0 in each text), start and end (in characters, end
+    exclusive), words, and a digest of the unit without case, punctuation and
+    spacing. Units without a word are left out.
+    """
+    schema = StructType([StructField("_key", documents.schema[key].dataType), *[StructField(n, IntegerType()) for n in ("place", "start", "end", "words")], StructField("digest", LongType())])
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for name, text in zip(batch["_key"], batch["_text"], strict=True):
+                place = 0
+                for unit in _UNIT.finditer(text or ""):
+                    words = _WORD.findall(unit[0].lower())
+                    if words:
+                        digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) - 2**63
+                        rows.append((name, place, unit.start(), unit.end(), len(words), digest))
+                        place += 1
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=schema.names)
+                    rows = []
+        yield pd.DataFrame(rows, columns=schema.names)
+
+    return documents.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInPandas(split, schema)
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30) -> DataFrame:
     """Passages that an earlier document has already.
 
-    Documents rank by ``key``. Each line belongs to the first document that has
-    it, wherever it stands; later documents repeat it. Repeated lines in a row
-    form a passage, which counts from ``min_words`` words. Lines that only
-    repeat within one document, and short common lines, are left alone.
+    Documents rank by ``key``. Each sentence belongs to the first document that
+    has it, wherever it stands; later documents repeat it. Repeated sentences in
+    a row form a passage, which counts from ``min_words`` words. Sentences that
+    only repeat within one document, and short common ones, are left alone.
 
     Returns (key, start, end, n_words, kept_in): offsets in characters of the
-    original text, end exclusive, and the documents that keep the lines. Null
+    original text, end exclusive, and the documents that keep the sentences. Null
     and empty texts have none. Rows with the same key count as one document.
     """
-    units = saved(documents.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.explode(text_units(F.col(text))).alias("u")).select("_key", "u.*"))
+    units = saved(text_units(documents.where(F.col(key).isNotNull()), key, text))
     owners = units.groupBy("digest").agg(F.min("_key").alias("_owner"), F.max("_key").alias("_last")).where("_owner < _last").select("digest", "_owner")
     repeats = units.join(owners, "digest").where("_key > _owner").drop("digest").distinct()
     in_order = Window.partitionBy("_key").orderBy("place", "start", "end")
