@@ -70,5 +70,5 @@ def find_contained_items(documents: DataFrame, items: DataFrame, key: str = "doc
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
     """Keep the documents that contain no benchmark item, columns as they are."""
-    found = saved(find_contained_items(documents, items, key=key).select(F.col(key).alias("_found")).distinct())
-    return documents.join(found, F.col(key) == F.col("_found"), "left_anti")
+    found = saved(find_contained_items(documents, items, key=key).select(key).distinct())
+    return documents.join(found, key, "left_anti").select(*documents.columns)

@@ -14,13 +14,10 @@ VARIABLE_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*"
 FIXED_SHARE = 0.6
 
 
-def line_shape(line: Column) -> Column:
-    """A line with its variable tokens generalised and its white space evened out."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, VARIABLE_TOKEN, WILDCARD), r"\s+", " "))
-
-
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def line_shapes(text: Column) -> Column:
+    """The lines of a text with variable tokens generalised and white space evened out."""
+    general = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE_TOKEN, WILDCARD)).otherwise(text)
+    return F.transform(F.split(F.regexp_replace(general, r"[^\S\n ]+| {2,}", " "), "\n"), F.trim)
 
 
 def _opening(line: Column) -> Column:
@@ -28,42 +25,47 @@ def _opening(line: Column) -> Column:
     return F.substring_index(F.trim(line), " ", 2)
 
 
-def recurring_shapes(documents: DataFrame, text: str = "text", depth: int = 3, min_documents: int = 10, min_tokens: int = 2) -> DataFrame:
-    """Digests of the line shapes that recur in at least ``min_documents`` unrelated documents.
+def parse_lines(documents: DataFrame, key: str, text: str, depth: int, min_tokens: int) -> DataFrame:
+    """Each document's distinct line shapes and their place in the template tree.
 
     The tree's first level is a line's token count, the next ``depth`` levels are
-    its leading tokens. Lines in one leaf share a template: a position keeps its
-    token where most of the leaf's lines agree, and becomes a wildcard elsewhere.
-    A line recurs as itself or through its leaf's template.
+    its leading tokens. Returns _key, origin, leaf, shape (digests) and line.
+    ``origin`` tells documents apart by how their first and last lines open, so
+    copies of one document share it.
+    """
+    shapes = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), line_shapes(F.col(text)).alias("_lines"))
+    origin = F.xxhash64(_opening(F.element_at("_lines", 1)), _opening(F.element_at("_lines", -1)))
+    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    return (
+        shapes.select("_key", origin.alias("origin"), F.explode(F.array_distinct("_lines")).alias("line"))
+        .where((tokens >= min_tokens) & (F.col("line") != ""))
+        .select("_key", "origin", F.xxhash64(tokens, F.substring_index("line", " ", depth)).alias("leaf"), F.xxhash64("line").alias("shape"), "line")
+    )
 
-    Copies of one document repeat every line of it, which makes none of them
-    boilerplate. Documents are therefore told apart by how their first and last
-    lines open, and weighted so that n copies count as one: the number of
-    unrelated documents is (sum n)^2 / sum n^2 over these groups.
 
-    Returns (shape): 64-bit digests, each once.
+def recurring_shapes(index: DataFrame, parsed: DataFrame, min_documents: int) -> DataFrame:
+    """Digests of the line shapes that recur in at least ``min_documents`` unrelated documents.
+
+    ``parsed`` is what ``parse_lines`` returns, ``index`` the same without the lines
+    themselves. Lines in one leaf share a template: a position keeps its token
+    where most of the leaf's lines agree, and becomes a wildcard elsewhere. A
+    line recurs as itself or through its leaf's template.
+
+    Copies of one document repeat every line of it, which makes none of them
+    boilerplate. So n copies count as one: the number of unrelated documents is
+    (sum n)^2 / sum n^2 over the origins. Returns (shape), each once.
     """
-    lines = _lines(F.col(text))
-    origin = F.xxhash64(_opening(F.element_at(lines, 1)), _opening(F.element_at(lines, -1)))
-    tokens = F.size(F.split("line", " "))
-    shapes = (
-        documents.where(F.col(text).isNotNull())
-        .select(origin.alias("origin"), F.explode(F.array_distinct(F.transform(lines, line_shape))).alias("line"))
-        .where(tokens >= min_tokens)
-        .withColumn("leaf", F.xxhash64(tokens, F.substring_index("line", " ", depth)))
-        .withColumn("shape", F.xxhash64("line"))
-    )
-    counted = saved(shapes.groupBy("leaf", "shape", "origin").agg(F.count(F.lit(1)).alias("n")))
 
     def unrelated(by: str, rows: DataFrame) -> DataFrame:
         per_origin = rows.groupBy(by, "origin").agg(F.sum("n").cast("double").alias("n"))
         spread = F.pow(F.sum("n"), F.lit(2)) / F.sum(F.col("n") * F.col("n"))
         return per_origin.groupBy(by).agg(spread.alias("spread")).where(F.col("spread") >= min_documents).select(by)
 
+    counted = saved(index.groupBy("leaf", "shape", "origin").agg(F.count(F.lit(1)).alias("n")))
     same = saved(unrelated("shape", counted))
-    varied = counted.join(same, "shape", "left_anti")
+    varied = saved(counted.join(same, "shape", "left_anti"))
     busy = saved(unrelated("leaf", varied))
-    distinct = shapes.join(busy, "leaf", "left_semi").join(same, "shape", "left_anti").groupBy("leaf", "shape").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))
+    distinct = saved(parsed.join(busy, "leaf", "left_semi").join(same, "shape", "left_anti").groupBy("leaf", "shape").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line")))
     words = distinct.select("leaf", "shape", "n", F.posexplode(F.split("line", " ")).alias("pos", "token"))
     position = words.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("n")).groupBy("leaf", "pos").agg(
         F.max_by("token", F.struct("n", "token")).alias("fixed"), F.max("n").alias("top"), F.sum("n").alias("all")
@@ -86,12 +88,15 @@ def drop_recurring_lines(documents: DataFrame, key: str = "doc_id", text: str =
     Lines under ``min_tokens`` tokens are never removed. Rows that share a key
     are cleaned alike.
     """
-    lines = _lines(F.col(text))
-    recurring = saved(recurring_shapes(documents, text, depth, min_documents, min_tokens))
-    line_keys = documents.where(F.col(text).isNotNull()).select(
-        F.col(key).alias("_key"), F.explode(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(line_shape(x))))).alias("shape")
-    )
-    hits = line_keys.join(recurring, "shape", "left_semi").groupBy("_key").agg(F.collect_set("shape").alias("_drop"))
-    kept = F.filter(lines, lambda x: ~F.array_contains("_drop", F.xxhash64(line_shape(x))))
-    cleaned = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return documents.join(hits, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn(text, cleaned).select(*documents.columns)
+    parsed = parse_lines(documents, key, text, depth, min_tokens)
+    index = saved(parsed.drop("line"))
+    recurring = saved(recurring_shapes(index, parsed, min_documents))
+    hits = index.join(recurring, "shape", "left_semi").groupBy("_key").agg(F.collect_set("shape").alias("_drop"))
+    # Packing each row keeps its columns apart from the helper columns, whatever their names.
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), F.col(key).alias("_id")).join(hits, F.col("_id").eqNullSafe(F.col("_key")), "left")
+    whole = F.col("_row")[text]
+    digests = F.transform(line_shapes(whole), lambda x: F.xxhash64(x))
+    lines = F.zip_with(F.split(whole, "\n"), digests, lambda line, shape: F.struct(line.alias("line"), shape.alias("shape")))
+    kept = F.transform(F.filter(lines, lambda x: ~F.array_contains("_drop", x["shape"])), lambda x: x["line"])
+    cleaned = F.when(F.col("_drop").isNull(), whole).otherwise(F.array_join(kept, "\n"))
+    return rows.select(*[(cleaned if c == text else F.col("_row")[c]).alias(c) for c in documents.columns])

@@ -39,7 +39,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words = []
         if text and not any(tag in HIDDEN for tag, _ in self.open):
-            path = "/".join(label for _, label in self.open)
+            path = "/".join(["page", *(label for _, label in self.open)])
             if not self.slots or self.slots[-1][0] != path:
                 self.slots.append((path, []))
             self.slots[-1][1].append(text)
@@ -202,7 +202,8 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     are compared with each other.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    parsed = pages.withColumn("_host", host).withColumn("_page", outline(F.col(html)))
+    # Packing each row keeps its columns apart from the helper columns, whatever their names.
+    parsed = pages.select(F.struct(*pages.columns).alias("_row"), host.alias("_host"), outline(F.col(html)).alias("_page"))
     texts = F.transform("_page.blocks", lambda b: F.xxhash64(b))
     wrappers = saved(induce_wrappers(saved(parsed.select(F.col("_host").alias("host"), F.col("_page.layout").alias("layout"), texts.alias("texts")))))
     wrappers = wrappers.select(F.col("host").alias("_host"), F.col("layout").alias("_layout"), F.col("content").alias("_content"))
@@ -211,6 +212,6 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     return (
         parsed.withColumn("_layout", F.col("_page.layout"))
         .join(wrappers, ["_host", "_layout"], "left")
-        .select(*others, F.coalesce(main, F.lit("")).alias("text"))
+        .select(*[F.col("_row")[c].alias(c) for c in others], F.coalesce(main, F.lit("")).alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -79,10 +79,14 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     null and have no spans.
     """
     cuts = repeated_passages(documents, key, text, min_words).groupBy(F.col(key).alias("_key")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    # Packing each row keeps its columns apart from the helper columns, whatever their names.
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), F.col(key).alias("_id")).join(cuts, F.col("_id").eqNullSafe(F.col("_key")), "left")
+    whole = F.col("_row")[text]
     cut = F.coalesce("_cuts", F.array().cast("array<struct<start:int,end:int>>"))
     starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda c: c["end"]))
-    ends = F.concat(F.transform(cut, lambda c: c["start"]), F.array(F.length(text)))
+    ends = F.concat(F.transform(cut, lambda c: c["start"]), F.array(F.length(whole)))
     spans = F.filter(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))), lambda s: s["end"] > s["start"])
-    pieces = F.transform("kept_spans", lambda s: F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]))
-    joined = documents.join(cuts, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("kept_spans", spans)
-    return joined.withColumn(text, F.when(F.col(text).isNotNull(), F.array_join(pieces, ""))).select(*[c for c in documents.columns if c != "kept_spans"], "kept_spans")
+    pieces = F.transform("_spans", lambda s: F.substring(whole, s["start"] + 1, s["end"] - s["start"]))
+    kept = F.when(whole.isNotNull(), F.array_join(pieces, ""))
+    others = [c for c in documents.columns if c != "kept_spans"]
+    return rows.withColumn("_spans", spans).select(*[(kept if c == text else F.col("_row")[c]).alias(c) for c in others], F.col("_spans").alias("kept_spans"))
