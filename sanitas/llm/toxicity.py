@@ -16,6 +16,10 @@ SIZES = (4, 5)
 BITS = 20
 
 
+def _buckets(text: str | None) -> np.ndarray:
+    return np.concatenate([ngram_buckets(text, n, BITS) for n in SIZES])
+
+
 @dataclass
 class ToxicityModel:
     """``slot`` maps a bucket to its feature number (0: not a feature), ``weight`` a feature number to its weight."""
@@ -26,7 +30,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
-        found = np.unique(np.concatenate([self.slot[ngram_buckets(text, n, BITS)] for n in SIZES]))
+        found = np.unique(self.slot[_buckets(text)])
         return float(1 / (1 + np.exp(-np.clip(self.weight[found].sum() + self.bias, -30, 30))))
 
 
@@ -56,17 +60,17 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
         share = np.clip(y.mean() if len(y) else 0.0, 1e-9, 1 - 1e-9)
         return ToxicityModel(np.zeros(2**BITS, np.int32), np.zeros(1), float(np.log(share / (1 - share))))
 
-    texts = [np.unique(np.concatenate([ngram_buckets(r.t, n, BITS) for n in SIZES])) for r in rows]
     toxic, clean = np.zeros(2**BITS), np.zeros(2**BITS)
-    for buckets, positive in zip(texts, y, strict=True):
-        (toxic if positive else clean)[buckets] += 1
+    for r, positive in zip(rows, y, strict=True):
+        (toxic if positive else clean)[np.unique(_buckets(r.t))] += 1
     ratio = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / (len(y) - y.sum() + 1))
     chosen = np.flatnonzero((toxic + clean >= min_docs) & (np.abs(ratio) >= 1))
     slot = np.zeros(2**BITS, np.int32)
     slot[chosen] = np.arange(1, len(chosen) + 1)
     ratio = np.concatenate([[0.0], ratio[chosen]])
 
-    found = [np.unique(slot[b]) for b in texts]
+    # The n-grams are taken anew rather than kept, which would need many times the texts' memory.
+    found = [np.unique(slot[_buckets(r.t)]) for r in rows]
     feature, row = np.concatenate(found), np.repeat(np.arange(len(y)), [len(f) for f in found])
     value = ratio[feature]
     norm = np.bincount(row, value**2, len(y)).mean() + 1
