@@ -151,12 +151,12 @@ def hospitals_with_specialty(spark: SparkSession, root: str, especialidade: str
 
 def rank_hospitals_for_patients(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return allocation.rank_hospitals_for_patients(m.pacientes, m.hospitais, m.municipios)
+    return allocation.rank_hospitals_for_patients(m.unplaced_patients, m.hospitais, m.municipios)
 
 
 def allocate_patients_scored(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return allocation.allocate_patients_scored(m.pacientes, m.hospitais, m.municipios)
+    return allocation.allocate_patients_scored(m.unplaced_patients, m.hospitais, m.municipios)
 
 
 def patient_allocation_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +169,7 @@ def unplaced_patients_by_specialty(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_patients_capacity(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return allocation.allocate_patients_capacity(m.pacientes, m.hospitais, m.municipios)
+    return allocation.allocate_patients_capacity(m.unplaced_patients, m.hospitais, m.municipios)
 
 
 # ---------------------------------------------------------------- reports
@@ -177,19 +177,19 @@ def allocate_patients_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_counts(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return reports.kpi_counts(m.pacientes, m.medicos, m.hospitais)
+    return reports.kpi_counts(m.unplaced_patients, m.medicos, m.hospitais)
 
 
 def patients_by_gender(spark: SparkSession, root: str) -> DataFrame:
-    return reports.patients_by_gender(_model(spark, root).pacientes)
+    return reports.patients_by_gender(_model(spark, root).unplaced_patients)
 
 
 def patients_by_insurance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.patients_by_insurance(_model(spark, root).pacientes)
+    return reports.patients_by_insurance(_model(spark, root).unplaced_patients)
 
 
 def insured_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.insured_share(_model(spark, root).pacientes)
+    return reports.insured_share(_model(spark, root).unplaced_patients)
 
 
 def hospital_occupancy(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +217,7 @@ def hospital_centroid(spark: SparkSession, root: str) -> DataFrame:
 
 def top_diagnoses(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     m = _model(spark, root)
-    return reports.top_diagnoses(m.pacientes, m.cid10, k)
+    return reports.top_diagnoses(m.unplaced_patients, m.cid10, k)
 
 
 def report_doctor_allocations(spark: SparkSession, root: str) -> DataFrame:
@@ -245,11 +245,11 @@ def staff_per_hospital(spark: SparkSession, root: str) -> DataFrame:
 
 def diagnoses_by_state(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return reports.diagnoses_by_state(m.pacientes, m.municipios)
+    return reports.diagnoses_by_state(m.unplaced_patients, m.municipios)
 
 
 def insurance_by_municipality(spark: SparkSession, root: str) -> DataFrame:
-    return reports.insurance_by_municipality(_model(spark, root).pacientes)
+    return reports.insurance_by_municipality(_model(spark, root).unplaced_patients)
 
 
 def distance_to_care_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +259,7 @@ def distance_to_care_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def specialty_gap_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return reports.specialty_gap_by_municipality(m.pacientes, m.hospitais, m.municipios)
+    return reports.specialty_gap_by_municipality(m.unplaced_patients, m.hospitais, m.municipios)
 
 
 def approx_distance_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +269,7 @@ def approx_distance_quantiles_by_state(spark: SparkSession, root: str) -> DataFr
 
 def approx_top_diagnoses_by_state(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return reports.approx_top_diagnoses_by_state(m.pacientes, m.municipios)
+    return reports.approx_top_diagnoses_by_state(m.unplaced_patients, m.municipios)
 
 
 def approx_distinct_patients_by_municipality(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sanitas.operators import allocation, entities
 from sanitas.operators.entities import EntityLoad
@@ -98,11 +97,15 @@ class HealthModel:
     def medicos(self) -> DataFrame:
         return self.medicos_load.stored
 
+    @property
+    def unplaced_patients(self) -> DataFrame:
+        """Stored patients without a hospital, for jobs that don't need the nearest-hospital search."""
+        return self.pacientes_load.stored
+
     @cached_property
     def pacientes(self) -> DataFrame:
         """Stored patients with their nearest-hospital allocation."""
-        base = self.pacientes_load.stored
-        placed = allocation.allocate_patients_nearest(base, self.hospitais, self.municipios)
+        placed = allocation.allocate_patients_nearest(self.unplaced_patients, self.hospitais, self.municipios)
         return placed.select(*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id")
 
     @cached_property
@@ -139,7 +142,3 @@ class HealthModel:
 
     def hospital_points(self) -> DataFrame:
         return self.hospitais.select("codigo", "latitude", "longitude", "municipio_id")
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("linhas"))
