@@ -96,12 +96,15 @@ def rebuild_conversations(messages: DataFrame, key: str = "message_id", text: st
     unique = messages.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.min(F.coalesce(text, F.lit(""))).alias("text"))
     parsed = saved(unique.select("id", parse_message(F.col("text")).alias("m")).select("id", "m.*"))
     links = saved(link_replies(parsed))
-    placed, more = links.select("id", F.col("parent").alias("up"), F.lit(1).alias("steps")), True
+    # A row is open until its message's thread has been followed to the start; only open rows move on.
+    placed, more = links.select("id", F.col("parent").alias("up"), F.lit(1).alias("steps"), F.lit(True).alias("open")), True
     while more:
-        further = placed.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"))
-        moved = saved(placed.join(further, "up", "left"))
-        more = not moved.where("_up is not null").isEmpty()
-        placed = moved.select("id", F.coalesce("_up", "up").alias("up"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"))
+        further = placed.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"), F.col("open").alias("_open"))
+        moved = placed.where("open").join(further, "up", "left").select(
+            "id", F.coalesce("_up", "up").alias("up"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"), F.coalesce("_open", F.lit(False)).alias("open")
+        )
+        placed = saved(moved.unionByName(placed.where("not open")))
+        more = not placed.where("open").isEmpty()
     placed = placed.select("id", F.col("up").alias("conversation"), F.col("steps").alias("reply_depth"))
     return (
         parsed.select("id", "body")
