@@ -23,7 +23,7 @@ from sanitas.functions.geo import haversine_km
 from sanitas.functions.icd import ALL_SPECIALTIES, GENERAL, classify
 from sanitas.functions.text import fold_full, fold_list, fold_loader, utrim
 from sanitas.operators.spatial import DISTANCE_DECIMALS, k_nearest, radius_join
-from sanitas.session import materialize
+from sanitas.session import materialize, saved
 
 FOLDED_SPECIALTIES = sorted({s.lower().translate(str.maketrans("ãáàâéêíîóôõúûç", "aaaaeeiiooouuc")) for s in ALL_SPECIALTIES})
 GENERAL_FOLDED = "clinica geral"
@@ -272,46 +272,36 @@ def doctor_allocation_stats(links: DataFrame, eligible: DataFrame) -> DataFrame:
 # --------------------------------------------------------- scored patients
 
 
-def _candidate_sites(hospitais: DataFrame, k: int) -> DataFrame:
-    """Per (municipality, folded required specialty, listed or not): the ``k``
-    smallest hospital ids. Inside one municipality all hospitals share a point,
-    so nothing else can reach a top-``k`` shortlist."""
+def _listed_sites(hospitais: DataFrame) -> DataFrame:
+    """Every hospital with each folded specialty a patient may require, and whether it lists it."""
     h = hospitais.select(
         F.col("codigo").alias("hospital_id"),
         F.col("municipio_id").alias("_hm"),
         fold_list("especialidades", fold_full).alias("_items"),
         F.explode(F.array(*[F.lit(s) for s in FOLDED_SPECIALTIES])).alias("_rf"),
-    ).withColumn("_listed", F.array_contains("_items", F.col("_rf")))
-    return _top_k(h, ["_hm", "_rf", "_listed"], [F.col("hospital_id")], k).select("hospital_id", "_hm", "_rf", "_listed")
+    )
+    return h.select("hospital_id", "_hm", "_rf", F.array_contains("_items", F.col("_rf")).alias("_listed"))
 
 
-def rank_hospitals_for_patients(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 50.0, k: int = 3) -> DataFrame:
-    """Scored shortlist of up to ``k`` hospitals within ``km`` per patient.
+def _candidate_sites(hospitais: DataFrame, k: int) -> DataFrame:
+    """Per (municipality, folded required specialty, listed or not): the ``k``
+    smallest hospital ids. Inside one municipality all hospitals share a point,
+    so nothing else can reach a top-``k`` shortlist."""
+    return _top_k(_listed_sites(hospitais), ["_hm", "_rf", "_listed"], [F.col("hospital_id")], k).drop("_rank")
 
-    With the required specialty (scored rule): priority 1, score 1000 - km;
-    without: priority 2, score 500 - km; the same municipality adds 100.
-    Ordered by priority, score descending, hospital id. Patients with no
-    diagnosis code or no point get no candidates.
-    """
-    pts = F.broadcast(_points(municipios, "_d"))
-    p = pacientes.where(F.col("cid_10").isNotNull() & (F.col("cid_10") != "")).select(
-        F.col("codigo").alias("patient_id"), F.col("cod_municipio").alias("_dm"), F.col("cid_10")
-    )
-    p = p.join(pts, "_dm").where(F.col("_dlat").isNotNull() & F.col("_dlon").isNotNull())
-    p = p.withColumn("required_specialty", classify("cid_10", "scored")).withColumn("_rf", fold_full("required_specialty"))
 
-    keys = p.select("_dm", "_rf", "required_specialty").distinct()
-    dm = p.select("_dm", "_dlat", "_dlon").distinct()
-    hpts = _points(municipios, "_h")
-    hm = hospitais.select(F.col("municipio_id").alias("_hm")).distinct().join(F.broadcast(hpts), "_hm")
-    pairs = municipality_pairs(dm, hm, km)
-    sites = _candidate_sites(hospitais, k)
-    cand = keys.join(pairs, "_dm").join(sites, ["_hm", "_rf"])
+def _candidates(sites: DataFrame, municipios: DataFrame, km: float) -> DataFrame:
+    """Every hospital of ``sites`` within ``km`` of each located municipality, with its score there.
+
+    Listing the required specialty: priority 1, score 1000 - km; not listing
+    it: priority 2, score 500 - km; the same municipality adds 100.
+    """
+    located = municipios.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pairs = municipality_pairs(_points(located, "_d"), _points(located, "_h"), km)
     bonus = F.when(F.col("_dm") == F.col("_hm"), F.lit(100.0)).otherwise(F.lit(0.0))
-    cand = cand.select(
+    return sites.join(F.broadcast(pairs), "_hm").select(
         "_dm",
         "_rf",
-        "required_specialty",
         "hospital_id",
         F.col("distance_km").alias("_dist"),
         F.col("_listed").alias("has_required_specialty"),
@@ -319,10 +309,37 @@ def rank_hospitals_for_patients(pacientes: DataFrame, hospitais: DataFrame, muni
         (F.when(F.col("_listed"), F.lit(1000.0)).otherwise(F.lit(500.0)) - F.col("distance_km") + bonus).alias("score"),
         F.col("_hm").alias("municipio_id"),
     )
-    top = _top_k(cand, ["_dm", "_rf"], [F.col("priority"), F.col("score").desc(), F.col("hospital_id")], k, "rank")
-    out = p.select("patient_id", "_dm", "_rf").join(F.broadcast(top.drop("required_specialty")), ["_dm", "_rf"])
-    out = out.join(F.broadcast(keys), ["_dm", "_rf"])
-    return out.select(
+
+
+def _best_first() -> list[F.Column]:
+    return [F.col("priority"), F.col("score").desc(), F.col("hospital_id")]
+
+
+def hospital_shortlists(hospitais: DataFrame, municipios: DataFrame, km: float, k: int) -> DataFrame:
+    """The ``k`` best hospitals for each (municipality, folded required specialty).
+
+    At most municipalities x specialties x ``k`` rows, however many patients there are.
+    """
+    return _top_k(_candidates(_candidate_sites(hospitais, k), municipios, km), ["_dm", "_rf"], _best_first(), k, "rank")
+
+
+def _with_need(pacientes: DataFrame) -> DataFrame:
+    """Patients with their municipality and required specialty as the keys of a shortlist; no code, no specialty."""
+    coded = F.col("cid_10").isNotNull() & (F.col("cid_10") != "")
+    p = pacientes.withColumn("required_specialty", classify("cid_10", "scored")).withColumn("_dm", F.col("cod_municipio"))
+    return p.withColumn("_rf", F.when(coded, fold_full("required_specialty")))
+
+
+def rank_hospitals_for_patients(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 50.0, k: int = 3) -> DataFrame:
+    """Scored shortlist of up to ``k`` hospitals within ``km`` per patient.
+
+    With the required specialty (scored rule): priority 1, score 1000 - km;
+    without: priority 2, score 500 - km; the same municipality adds 100.
+    Ordered by priority, score descending, hospital id. Patients with no
+    diagnosis code or no point get no candidates.
+    """
+    p = _with_need(pacientes).select(F.col("codigo").alias("patient_id"), "required_specialty", "_dm", "_rf")
+    return p.join(F.broadcast(hospital_shortlists(hospitais, municipios, km, k)), ["_dm", "_rf"]).select(
         "patient_id",
         F.col("rank").cast("int").alias("rank"),
         "hospital_id",
@@ -337,27 +354,19 @@ def rank_hospitals_for_patients(pacientes: DataFrame, hospitais: DataFrame, muni
 
 def allocate_patients_scored(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 50.0) -> DataFrame:
     """Every patient with its best-scored hospital, or unplaced with null hospital fields."""
-    best = rank_hospitals_for_patients(pacientes, hospitais, municipios, km=km, k=1).where(F.col("rank") == 1)
-    p = pacientes.select(
+    best = F.broadcast(hospital_shortlists(hospitais, municipios, km, k=1))
+    return _with_need(pacientes).join(best, ["_dm", "_rf"], "left").select(
         F.col("codigo").alias("patient_id"),
         F.col("nome_completo").alias("patient_name"),
         "cid_10",
-        classify("cid_10", "scored").alias("required_specialty"),
-        F.col("cod_municipio").alias("patient_municipio"),
-    )
-    out = p.join(best.select("patient_id", "hospital_id", "distance_km", "has_required_specialty", "priority", "municipio_id"), "patient_id", "left")
-    return out.select(
-        "patient_id",
-        "patient_name",
-        "cid_10",
         "required_specialty",
         F.col("hospital_id").alias("allocated_hospital_id"),
-        "distance_km",
+        F.round("_dist", 2).alias("distance_km"),
         F.coalesce("has_required_specialty", F.lit(False)).alias("has_required_specialty"),
-        F.col("priority").alias("allocation_priority"),
-        "patient_municipio",
-        F.col("municipio_id").alias("hospital_municipio"),
-        F.coalesce(F.col("patient_municipio") == F.col("municipio_id"), F.lit(False)).alias("same_municipio"),
+        F.col("priority").cast("int").alias("allocation_priority"),
+        F.col("cod_municipio").alias("patient_municipio"),
+        F.col("municipio_id").cast("long").alias("hospital_municipio"),
+        F.coalesce(F.col("cod_municipio") == F.col("municipio_id"), F.lit(False)).alias("same_municipio"),
     )
 
 
@@ -428,34 +437,75 @@ def allocate_doctors_local(medicos: DataFrame, hospitais: DataFrame, km: float =
 # -------------------------------------------------------- capacity-aware
 
 
-def allocate_patients_capacity(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 50.0, k: int = 3) -> DataFrame:
+# Parts in which the patients of one municipality and specialty are numbered.
+NUMBERING_PARTS = 256
+
+
+def _numbered(patients: DataFrame) -> DataFrame:
+    """Number the patients of each (_dm, _rf) from 1 in ``_n``, without sorting any one group in a single task."""
+    p = patients.withColumn("_part", F.pmod(F.xxhash64("patient_id"), F.lit(NUMBERING_PARTS)))
+    before = Window.partitionBy("_dm", "_rf").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = p.groupBy("_dm", "_rf", "_part").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("_dm", "_rf", "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_dm", "_rf", "_part").orderBy("patient_id"))
+    return p.withColumn("_n", within).join(starts, ["_dm", "_rf", "_part"]).withColumn("_n", F.col("_n") + F.col("_start")).drop("_part", "_start")
+
+
+def _grant_beds(candidates: DataFrame, demand: DataFrame, beds: DataFrame) -> DataFrame:
+    """How many patients of each (_dm, _rf) every hospital takes: candidate rows with ``_beds``.
+
+    In each round a group asks its best hospitals that still have beds for as
+    many as it has waiting, and a hospital serves the best-scored groups first.
+    A group is turned away only where a hospital fills up, so the rounds end when
+    no group has both a patient waiting and a free bed within reach.
+    """
+    group_order = Window.partitionBy("_dm", "_rf").orderBy(*_best_first()).rowsBetween(Window.unboundedPreceding, -1)
+    bed_order = (
+        Window.partitionBy("hospital_id").orderBy("priority", F.col("score").desc(), "_dm", "_rf").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    granted = None
+    waiting, free = demand, beds
+    while True:
+        asks = candidates.join(free.where("_free > 0"), "hospital_id").join(waiting.where("_waiting > 0"), ["_dm", "_rf"])
+        asks = asks.withColumn("_asked", F.least("_free", F.col("_waiting") - F.coalesce(F.sum("_free").over(group_order), F.lit(0)))).where("_asked > 0")
+        given = F.least("_asked", F.col("_free") - F.coalesce(F.sum("_asked").over(bed_order), F.lit(0)))
+        new = materialize(asks.withColumn("_beds", given).where("_beds > 0").select(*candidates.columns, "_beds"))
+        if granted is not None and new.isEmpty():
+            return granted.groupBy(*candidates.columns).agg(F.sum("_beds").alias("_beds"))
+        granted = new if granted is None else materialize(granted.unionByName(new))
+        placed = granted.groupBy("_dm", "_rf").agg(F.sum("_beds").alias("_placed"))
+        used = granted.groupBy("hospital_id").agg(F.sum("_beds").alias("_used"))
+        waiting = demand.join(placed, ["_dm", "_rf"], "left").select("_dm", "_rf", (F.col("_waiting") - F.coalesce("_placed", F.lit(0))).alias("_waiting"))
+        free = beds.join(used, "hospital_id", "left").select("hospital_id", (F.col("_free") - F.coalesce("_used", F.lit(0))).alias("_free"))
+
+
+def allocate_patients_capacity(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 50.0) -> DataFrame:
     """Scored allocation that respects bed counts.
 
-    Each patient's shortlist (``rank_hospitals_for_patients``) is tried in
-    order. A hospital admits, among the patients naming it at a given rank, as
-    many as its free beds allow, in a fixed order (better score first, then
-    patient id); patients turned away move on to their next choice. Rounds run
-    for each rank, so the whole job is ``k`` passes of window ranking per
-    hospital, with no per-patient loop. Patients left over stay unplaced.
+    Hospitals are ranked as in :func:`rank_hospitals_for_patients`, but all those
+    within ``km`` count, not a shortlist. No hospital takes more patients than it
+    has beds (null counts as none), and no patient is left unplaced while one
+    of them has a free bed. Beds are settled between hospitals and groups of
+    patients that share a municipality and specialty; only then do the patients
+    of a group take its beds, the best ones by ``choice`` first.
+
+    Returns one row per patient: patient_id, required_specialty, and hospital_id,
+    distance_km, has_required_specialty, priority and choice (1: the group's best
+    hospital), which are null when unplaced.
     """
-    # Each round reads the shortlist and the seats taken so far; both are
-    # materialised so a round's plan does not re-derive every earlier round.
-    short = materialize(rank_hospitals_for_patients(pacientes, hospitais, municipios, km=km, k=k))
-    beds = hospitais.select(F.col("codigo").alias("hospital_id"), F.coalesce(F.col("leitos_totais"), F.lit(0)).alias("_free"))
-    placed = None
-    for r in range(1, k + 1):
-        want = short.where(F.col("rank") == r)
-        if placed is not None:
-            want = want.join(placed.select("patient_id"), "patient_id", "left_anti")
-            used = placed.groupBy("hospital_id").agg(F.count(F.lit(1)).alias("_used"))
-            free = beds.join(used, "hospital_id", "left").select(
-                "hospital_id", (F.col("_free") - F.coalesce("_used", F.lit(0))).alias("_free")
-            )
-        else:
-            free = beds
-        w = Window.partitionBy("hospital_id").orderBy(F.col("score").desc(), F.col("patient_id"))
-        got = want.join(free, "hospital_id").withColumn("_seat", F.row_number().over(w)).where(F.col("_seat") <= F.col("_free"))
-        got = got.select("patient_id", "hospital_id", "distance_km", "has_required_specialty", "priority", F.lit(r).alias("choice"))
-        placed = materialize(got if placed is None else placed.unionByName(got))
-    p = pacientes.select(F.col("codigo").alias("patient_id"), classify("cid_10", "scored").alias("required_specialty"))
-    return p.join(placed, "patient_id", "left")
+    p = _with_need(pacientes).select(F.col("codigo").alias("patient_id"), "required_specialty", "_dm", "_rf")
+    p = saved(p)
+    seeking = p.where(F.col("_dm").isNotNull() & F.col("_rf").isNotNull()).select("patient_id", "_dm", "_rf")
+    demand = materialize(seeking.groupBy("_dm", "_rf").agg(F.count(F.lit(1)).alias("_waiting")))
+    beds = materialize(hospitais.where("leitos_totais > 0").select(F.col("codigo").alias("hospital_id"), F.col("leitos_totais").cast("long").alias("_free")))
+    open_sites = _listed_sites(hospitais.where("leitos_totais > 0"))
+    candidates = saved(_candidates(open_sites, municipios, km).join(demand.select("_dm", "_rf"), ["_dm", "_rf"], "left_semi"))
+    taken = _grant_beds(candidates, demand, beds)
+
+    best_first = Window.partitionBy("_dm", "_rf").orderBy(*_best_first())
+    last = F.sum("_beds").over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seats = taken.withColumn("_last", last).withColumn("choice", F.row_number().over(best_first))
+    seats = seats.withColumn("_n", F.explode(F.sequence(F.col("_last") - F.col("_beds") + 1, F.col("_last"))))
+    seats = seats.select("_dm", "_rf", "_n", "hospital_id", F.round("_dist", 2).alias("distance_km"), "has_required_specialty", "priority", "choice")
+    placed = _numbered(seeking).join(seats, ["_dm", "_rf", "_n"]).drop("_dm", "_rf", "_n")
+    return p.select("patient_id", "required_specialty").join(placed, "patient_id", "left")
