@@ -26,10 +26,17 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     return F.when(missing, F.lit(float("inf"))).otherwise(dist)
 
 
+def _plain_number(c: Column) -> Column:
+    """A coordinate's shortest text without an exponent: -0.0007, not -7.0E-4."""
+    text = c.cast("string")
+    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def point_wkt(lat: Column | str, lon: Column | str) -> Column:
     """'POINT(lon lat)', longitude first; null when either coordinate is missing."""
     la, lo = col_of(lat), col_of(lon)
-    return F.when(la.isNotNull() & lo.isNotNull(), F.concat(F.lit("POINT("), lo.cast("string"), F.lit(" "), la.cast("string"), F.lit(")")))
+    return F.when(la.isNotNull() & lo.isNotNull(), F.concat(F.lit("POINT("), _plain_number(lo), F.lit(" "), _plain_number(la), F.lit(")")))
 
 
 def point_lon(wkt: Column | str) -> Column:

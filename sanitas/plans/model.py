@@ -8,6 +8,7 @@ it, and Catalyst prunes what a given report does not need.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from sanitas.operators import allocation, entities
 from sanitas.operators.entities import EntityLoad
 from sanitas.session import materialize
-from sanitas.sources.tables import RawTables
+from sanitas.sources.tables import ENTITY_TABLES, RawTables
 
 
 class HealthModel:
-    def __init__(self, raw: RawTables, unknown_icd: str = "null", materialize_dimensions: bool = True):
+    """``raw`` maps raw table names to DataFrames."""
+
+    def __init__(self, raw: RawTables | Mapping[str, DataFrame], unknown_icd: str = "null", materialize_dimensions: bool = True, spark: SparkSession | None = None):
         self.raw = raw
         self.materialize_dimensions = materialize_dimensions
-        self.spark: SparkSession = raw.spark
+        self.spark: SparkSession = spark or raw.spark
         if unknown_icd not in ("null", "register"):
             raise ValueError("unknown_icd must be 'null' or 'register'")
         self.unknown_icd = unknown_icd
@@ -93,7 +96,7 @@ class HealthModel:
     def hospitais(self) -> DataFrame:
         return self._keep(self.hospitais_load.stored)
 
-    @property
+    @cached_property
     def medicos(self) -> DataFrame:
         return self.medicos_load.stored
 
@@ -129,8 +132,15 @@ class HealthModel:
 
     STORED_TABLES = ("estados", "municipios", "cid10", "hospitais", "medicos", "pacientes", "medico_hospital_associacao")
 
+    def use_stored(self, name: str, table: DataFrame) -> None:
+        """Build later tables on this stored table instead of loading it from its raw one."""
+        setattr(self, name, table)
+
+    def load(self, name: str) -> EntityLoad:
+        return getattr(self, f"{name}_load")
+
     def loads(self) -> list[EntityLoad]:
-        return [self.estados_load, self.municipios_load, self.cid10_load, self.hospitais_load, self.medicos_load, self.pacientes_load]
+        return [self.load(name) for name in ENTITY_TABLES]
 
     def quarantine_report(self) -> DataFrame:
         """Raw rows that did not reach the stored tables, per entity and first reason."""
@@ -139,6 +149,3 @@ class HealthModel:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-
-    def hospital_points(self) -> DataFrame:
-        return self.hospitais.select("codigo", "latitude", "longitude", "municipio_id")

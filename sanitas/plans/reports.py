@@ -122,7 +122,7 @@ STORED_LISTING = {
     "medicos": ["codigo", "nome_completo", "especialidade", "municipio_id"],
     "pacientes": ["codigo", "cpf", "nome_completo", "genero", "cod_municipio", "bairro", "convenio", "cid_10", "hospital_alocado_id"],
     "estados": ["codigo_uf", "uf", "nome"],
-    "municipios": ["codigo_ibge", "nome", "codigo_uf", "localizacao"],
+    "municipios": ["codigo_ibge", "nome", "codigo_uf", "latitude", "longitude", "localizacao"],
 }
 NAME_COLUMN = {"hospitais": "nome", "medicos": "nome_completo", "pacientes": "nome_completo", "estados": "nome", "municipios": "nome"}
 KEY_COLUMN = {"hospitais": "codigo", "medicos": "codigo", "pacientes": "codigo", "estados": "codigo_uf", "municipios": "codigo_ibge"}
@@ -152,7 +152,7 @@ def search_entities(table: DataFrame, entidade: str = "medicos", termo: str = ""
     cols = SEARCH_COLUMNS[entidade]
     if termo == "":
         return table
-    pattern = f"%{termo.lower()}%"
+    pattern = "%" + termo.lower().replace("\\", "\\\\") + "%"
     cond = None
     for c in cols:
         hit = F.coalesce(F.lower(F.col(c)).like(pattern), F.lit(False))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.sources.files import decoded_name
+
 FHIR_SCHEMA = (
     "resourceType string, id string, gender string, "
     "name array<struct<family:string,given:array<string>>>, "
@@ -38,4 +40,4 @@ def flatten_patients(resources: DataFrame, keep: tuple[str, ...] = ("arquivo",))
 def scan_fhir_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read resources from JSON-lines files, skipping invalid lines, plus the file name."""
     df = spark.read.schema(FHIR_SCHEMA).option("mode", "DROPMALFORMED").json(paths)
-    return df.withColumn("arquivo", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    return df.withColumn("arquivo", decoded_name(F.col("_metadata.file_name")))

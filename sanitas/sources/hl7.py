@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.functions.text import utrim
+from sanitas.sources.files import decoded_name
 
 
 def split_messages(files: DataFrame, text_col: str = "conteudo", keep: tuple[str, ...] = ("arquivo",)) -> DataFrame:
@@ -78,11 +79,11 @@ def message_header(messages: DataFrame) -> DataFrame:
         "*",
         F.get(msh, 9).alias("controle"),
         F.get(msh, 8).alias("evento"),
-        F.when(sent.rlike(r"^[0-9]{14}$"), F.try_to_timestamp(sent, F.lit("yyyyMMddHHmmss"))).alias("enviado_em"),
+        F.when(sent.rlike(r"^[0-9]{14}$"), F.try_to_timestamp(F.concat(sent, F.lit("+0000")), F.lit("yyyyMMddHHmmssxx"))).alias("enviado_em"),
     )
 
 
 def scan_hl7_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read whole HL7 files (one row per file: arquivo, conteudo)."""
     df = spark.read.text(paths, wholetext=True)
-    return df.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("arquivo"), F.col("value").alias("conteudo"))
+    return df.select(decoded_name(F.col("_metadata.file_name")).alias("arquivo"), F.col("value").alias("conteudo"))

@@ -15,6 +15,16 @@ RAW_TABLES = (
     "mensagens_hl7",
 )
 
+# Raw table behind each stored entity.
+ENTITY_TABLES = {
+    "estados": "estados_raw",
+    "municipios": "municipios_raw",
+    "cid10": "cid10_planilha",
+    "hospitais": "hospitais_raw",
+    "medicos": "medicos_raw",
+    "pacientes": "pacientes_raw",
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """``root/name.parquet`` (a file or a folder of part files).

@@ -74,3 +74,18 @@ def test_classify_variants(spark):
     assert got[3]["s"] == "Clínica Geral"
     assert got[3]["l"] == "Clínica Geral"
     assert got[4]["p"] == got[5]["p"] == "Clínica Geral"
+
+
+def test_point_text_has_no_exponent(spark):
+    from sanitas.functions.geo import point_wkt
+
+    df = spark.createDataFrame([(-0.0007, -56.9367), (0.0, 1e-5), (None, 1.0)], "lat double, lon double")
+    assert [r[0] for r in df.select(point_wkt("lat", "lon")).collect()] == ["POINT(-56.9367 -0.0007)", "POINT(0.00001 0.0)", None]
+
+
+def test_search_takes_a_backslash_as_it_is(spark):
+    from sanitas.plans.reports import search_entities
+
+    df = spark.createDataFrame([("a\\b",), ("AB",), ("axb",), (None,)], "nome string")
+    assert [r[0] for r in search_entities(df, "hospitais", "A\\").collect()] == ["a\\b"]
+    assert [r[0] for r in search_entities(df, "hospitais", "a_b").collect()] == ["a\\b", "axb"]

@@ -146,18 +146,69 @@ def test_unparsable_manifest_gives_no_rows(spark, scratch):
     assert manifest.ingest_manifest(spark, scratch, os.path.join(scratch, "nao_existe.json")).count() == 0
 
 
-def test_csv_malformed_lines_dropped_whatever_is_selected(spark, scratch):
+def _write(folder, name, text):
     import os
 
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def test_csv_short_lines_padded_long_ones_skipped_whatever_is_selected(spark, scratch, caplog):
     from pyspark.sql import functions as F
 
     from sanitas.sources import files
 
-    path = os.path.join(scratch, "estados.csv")
-    # Made-up rows: two good lines, one with a field too many, one with too few.
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("codigo_uf,uf,nome,latitude,longitude\n35,SP,São Paulo,-23.5,-46.6\n33,RJ,Rio,,\n1,2,3,4,5,6\n7,8\n")
-    df = files.read_csv_entities(spark, path, "estados")
-    assert df.count() == 2
-    assert df.select("arquivo").count() == 2
-    assert df.agg(F.count("uf")).first()[0] == 2
+    # Made-up rows: two good lines, two with a field too many (one of them empty), a blank one, one with too few.
+    _write(scratch, "estados.csv", "codigo_uf,uf,nome,latitude,longitude\n35,SP,São Paulo,-23.5,-46.6\n33,RJ,Rio,,\n1,2,3,4,5,6\n1,2,3,4,5,\n\n7,8\n")
+    df = files.read_csv_entities(spark, f"{scratch}/estados.csv", "estados")
+    assert sorted((r.codigo_uf, r.uf, r.nome) for r in df.collect()) == [("33", "RJ", "Rio"), ("35", "SP", "São Paulo"), ("7", "8", None)]
+    assert df.count() == 3
+    assert df.select("arquivo").count() == 3
+    assert df.agg(F.count("nome")).first()[0] == 2
+    assert "skipped 2 line(s)" in caplog.text
+
+
+def test_csv_files_with_other_column_orders_and_canonical_names(spark, scratch):
+    from sanitas.sources import files
+
+    # Made-up patient rows; the second file has canonical names, written loosely, and a byte-order mark.
+    _write(scratch, "a.csv", 'ID_PACIENTE,NOME,SEXO,NOVO\n1,"Ana ""Nina"", Lima",F,x\n')
+    _write(scratch, "b são 1+1.csv", "\ufeffGenero, Cod Municipio,codigo,Cid-10\r\nM,123,2,NA\r\n")
+    df = files.read_csv_entities(spark, scratch, "pacientes")
+    got = sorted((r.arquivo, r.codigo, r.nome_completo, r.genero, r.cod_municipio, r.cid_10) for r in df.collect())
+    assert got == [("a.csv", "1", 'Ana "Nina", Lima', "F", None, None), ("b são 1+1.csv", "2", None, "M", "123", None)]
+
+
+def test_xml_references_cdata_and_empty_elements(spark, scratch):
+    from sanitas.sources import files
+
+    # Made-up states: a character reference, a CDATA section and an element without children.
+    _write(scratch, "e.xml", "<r><Estado/><Estado><nome>S&#227;o</nome></Estado><Estado><NOME><![CDATA[Rio & Mar]]></NOME></Estado></r>")
+    assert sorted(r.nome or "" for r in files.read_xml_entities(spark, scratch, "estados").collect()) == ["", "Rio & Mar", "São"]
+
+
+def test_uploads_of_every_format(spark):
+    from datetime import datetime
+
+    from sanitas.sources.uploads import read_uploads
+
+    # Made-up uploads, with lines and files that can't be read.
+    texts = {
+        "a.CSV": "\ufeffNOME,Codigo\n\nAna,1\nx,2,3\nBia\nNA,4\n",
+        "b.jsonl": '{"patient_id": 7.50, "has_insurance": true, "x": 1}\n\n{broken\n[1]\n{"codigo": "8", "name": null}\n',
+        "c.xml": "<r><PACIENTE a='1'><CID-10> J45 </CID-10><codigo>9</codigo></PACIENTE><Paciente><codigo>10",
+        "d.txt": "codigo\n11\n",
+        "e.xml": None,
+    }
+    rows = [(name, text, datetime(2025, 1, 2)) for name, text in texts.items()]
+    df = read_uploads(spark.createDataFrame(rows, "arquivo string, conteudo string, recebido_em timestamp"), "pacientes")
+    got = sorted((r.arquivo, r.linha, r.codigo, r.nome_completo, r.convenio, r.cid_10) for r in df.collect())
+    assert got == [
+        ("a.CSV", 1, "1", "Ana", None, None),
+        ("a.CSV", 2, None, "Bia", None, None),
+        ("a.CSV", 3, "4", None, None, None),
+        ("b.jsonl", 1, "7.50", None, "true", None),
+        ("b.jsonl", 2, "8", None, None, None),
+        ("c.xml", 1, "9", None, None, " J45 "),
+    ]
+    assert {r.recebido_em for r in df.collect()} == {datetime(2025, 1, 2)}

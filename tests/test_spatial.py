@@ -3,7 +3,7 @@ import random
 
 from sanitas.operators.spatial import k_nearest, radius_join
 
-EARTH_KM = 6371.0088
+EARTH_KM = 6371.0
 
 
 def _hav(lat1, lon1, lat2, lon2):
