@@ -111,3 +111,17 @@ def cpf_key(c: Column | str) -> Column:
     """The person key: the CPF's digits when exactly eleven remain, else null."""
     d = digits_only(c)
     return F.when(F.length(d) == 11, d)
+
+
+def decode_array(c: Column | str, braced_only: bool = False) -> Column:
+    """The items of a list exported as array text, such as ``{A,"B C"}``.
+
+    Braces at the ends and all double quotes are removed and the rest is split at
+    commas. With ``braced_only``, text that isn't enclosed in braces is one item.
+    Items are trimmed and blank ones dropped; null gives [].
+    """
+    text = F.coalesce(col_of(c), F.lit(""))
+    items = F.split(F.replace(F.regexp_replace(text, r"^[{}]+|[{}]+$", ""), F.lit('"')), ",")
+    if braced_only:
+        items = F.when(text.startswith("{") & text.endswith("}"), items).otherwise(F.array(text))
+    return F.filter(F.transform(items, utrim), lambda item: item != "")

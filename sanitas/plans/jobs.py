@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.functions.text import decode_array
 from sanitas.operators import allocation, catalog, quality, records
 from sanitas.plans import reports, store
 from sanitas.plans.model import HealthModel
@@ -368,6 +369,13 @@ def scan_fhir_patients(spark: SparkSession, folder: str) -> DataFrame:
     return fhir.flatten_patients(fhir.scan_fhir_files(spark, folder))
 
 
+def decode_specialty_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Each specialty text of the raw hospitals as a list, as doctor placement
+    (``medicos``) and patient placement (``pacientes``) read exported arrays."""
+    texts = _model(spark, root).raw["hospitais_raw"].select("especialidades").distinct()
+    return texts.select("especialidades", decode_array("especialidades").alias("medicos"), decode_array("especialidades", braced_only=True).alias("pacientes"))
+
+
 # ------------------------------------------------------------------ SQL
 
 # Insured patients per state, a typical dashboard question over the stored tables.
@@ -385,7 +393,8 @@ ORDER BY pacientes DESC, e.uf
 def query_tables(spark: SparkSession, root: str, sql: str = INSURED_BY_STATE_SQL, args: dict | None = None) -> DataFrame:
     """Caller SQL, with bound parameters, over the seven stored tables."""
     m = _model(spark, root)
-    tables = {name: m.table(name) for name in m.STORED_TABLES}
+    # Only tables whose name occurs in the text are built.
+    tables = {name: m.table(name) for name in m.STORED_TABLES if name in sql.lower()}
     return store.query_tables(spark, tables, sql, {"convenio": True} if args is None and sql is INSURED_BY_STATE_SQL else args)
 
 

@@ -89,3 +89,12 @@ def test_search_takes_a_backslash_as_it_is(spark):
     df = spark.createDataFrame([("a\\b",), ("AB",), ("axb",), (None,)], "nome string")
     assert [r[0] for r in search_entities(df, "hospitais", "A\\").collect()] == ["a\\b"]
     assert [r[0] for r in search_entities(df, "hospitais", "a_b").collect()] == ["a\\b", "axb"]
+
+
+def test_exported_arrays_as_lists(spark):
+    from sanitas.functions.text import decode_array
+
+    texts = ['{A,"B C",,A}', "{A", "A,B", " ", "", None, '"A";B']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    assert [r[0] for r in df.select(decode_array("t")).collect()] == [["A", "B C", "A"], ["A"], ["A", "B"], [], [], [], ["A;B"]]
+    assert [r[0] for r in df.select(decode_array("t", braced_only=True)).collect()] == [["A", "B C", "A"], ["{A"], ["A,B"], [], [], [], ['"A";B']]
