@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 LATENESS = timedelta(days=47)
 HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def extract_day(arquivo: Column | str = "arquivo", recebido_em: Column | str = "recebido_em") -> Column:
-    """The ``yyyyMMdd`` after the first underscore of the file name, else the receipt date."""
+    """The ``yyyyMMdd`` after the first underscore of the file name, else the receipt date in UTC."""
     a = F.col(arquivo) if isinstance(arquivo, str) else arquivo
     r = F.col(recebido_em) if isinstance(recebido_em, str) else recebido_em
     digits = F.regexp_extract(a, r"^[^_]*_([0-9]{8})", 1)
-    return F.coalesce(F.try_to_date(F.when(digits != "", digits), "yyyyMMdd"), F.to_date(r))
+    received = F.date_from_unix_date(F.floor(F.unix_micros(r) / DAY_MICROS).cast("int"))
+    return F.coalesce(F.try_to_date(F.when(digits != "", digits), "yyyyMMdd"), received)
 
 
 def _partials(rows: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def _partials(rows: DataFrame) -> DataFrame:
 
 
 def _daily(partials: DataFrame) -> DataFrame:
-    start = F.unix_micros(F.to_timestamp(F.col("dia")))
+    start = F.unix_date("dia").cast("long") * DAY_MICROS
     return partials.groupBy("dia", "fonte").agg(
         F.sum("linhas").cast("long").alias("linhas"),
         F.count_distinct("arquivo").alias("arquivos"),
