@@ -120,8 +120,7 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str,
     if missing := set(targets) - set(names):
         raise ValueError(f"no labelled documents for the domains {sorted(missing)}")
     shares = np.array([targets.get(n, 0.0) for n in names])
-    words = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
-    tokens = F.when(words == "", 0).otherwise(F.size(F.split(words, " ")))
+    tokens = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
     posterior = domain_posteriors(F.col(text), table, scale)
     steps = fit_rates(saved(documents.select(tokens.alias("tokens"), posterior.alias("posterior"))), shares / shares.sum(), budget)
     luck = F.pmod(F.xxhash64(F.lit("copies"), F.col(key)), F.lit(1_000_000)) / 1_000_000
