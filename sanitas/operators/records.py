@@ -1,14 +1,16 @@
-"""Person-level views of patient records: CPF deduplication and record linkage."""
+"""Person-level views of patient records: CPF deduplication, record linkage, similar names and history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanitas.functions.ids import repair_id
-from sanitas.functions.text import cpf_key
+from sanitas.functions.numbers import parse_long
+from sanitas.functions.text import WS_CLASS, cpf_key, fold_full, insurance_flag, utrim
 from sanitas.operators.components import bipartite_components
-from sanitas.operators.dedupe import ARRIVAL_ORDER
+from sanitas.operators.dedupe import ARRIVAL_ORDER, latest_per_key
+from sanitas.session import saved
 
 
 def deduplicate_patients(pacientes_raw: DataFrame) -> DataFrame:
@@ -74,3 +76,62 @@ def link_patient_records(raw: DataFrame, fhir: DataFrame, hl7: DataFrame) -> Dat
     labels = bipartite_components(edges, "registro", "chave").withColumnRenamed("component", "pessoa")
     sizes = labels.groupBy("pessoa").agg(F.count(F.lit(1)).alias("tamanho"))
     return labels.join(sizes, "pessoa").select("registro", "pessoa", "tamanho")
+
+
+def possible_duplicates(pacientes: DataFrame) -> DataFrame:
+    """Pairs of patients of one municipality whose names are equal or one character apart.
+
+    Case, accents and extra spaces don't matter; blank names take no part. Two
+    names are one insertion, deletion or replacement apart only if they agree
+    once a character is left out of either or both. So each distinct name of
+    a municipality is keyed by itself and by what remains without each of its
+    characters, names that share a key are compared, and only then do patients join.
+
+    Returns (codigo_a, codigo_b, cod_municipio, diferenca), codigo_a being the
+    smaller id and diferenca 0 for equal names, else 1. Each pair comes once.
+    """
+    name = F.regexp_replace(fold_full("nome_completo"), f"{WS_CLASS}+", " ")
+    people = saved(pacientes.select("codigo", "cod_municipio", name.alias("name")).where(F.col("cod_municipio").isNotNull() & (F.col("name") != "")))
+    names = people.groupBy("cod_municipio", "name").agg(F.count(F.lit(1)).alias("n"))
+    without = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))))
+    keyed = saved(names.select("cod_municipio", "name", F.explode(F.array_distinct(F.array_append(without, F.xxhash64("name")))).alias("key")))
+    near = (
+        keyed.join(keyed.withColumnRenamed("name", "other"), ["cod_municipio", "key"])
+        .where((F.col("name") < F.col("other")) & (F.levenshtein("name", "other", 1) == 1))
+        .select("cod_municipio", "name", "other", F.lit(1).alias("diferenca"))
+        .distinct()
+    )
+    alike = near.unionByName(names.where("n > 1").select("cod_municipio", "name", F.col("name").alias("other"), F.lit(0).alias("diferenca")))
+    pairs = people.join(alike, ["cod_municipio", "name"]).join(people.select("cod_municipio", F.col("name").alias("other"), F.col("codigo").alias("_with")), ["cod_municipio", "other"])
+    return pairs.where((F.col("codigo") < F.col("_with")) | ((F.col("diferenca") == 1) & (F.col("codigo") != F.col("_with")))).select(
+        F.least("codigo", "_with").alias("codigo_a"), F.greatest("codigo", "_with").alias("codigo_b"), "cod_municipio", "diferenca"
+    )
+
+
+def patient_history(pacientes_raw: DataFrame) -> DataFrame:
+    """The versions of each patient over all files: municipality, insurance and diagnosis, and when they held.
+
+    Of rows received at the same time only the last by file and line counts. They
+    are reduced to one before versions are told apart, so an id that fills a
+    large part of the input doesn't fill one task. A version ends where the next
+    one starts; the latest one has no end. A state may return later.
+    """
+    rows = pacientes_raw.select(
+        repair_id("codigo", "pacientes").alias("codigo"),
+        *ARRIVAL_ORDER,
+        F.struct(
+            parse_long("cod_municipio").alias("cod_municipio"),
+            insurance_flag("convenio").alias("convenio"),
+            F.upper(F.when(utrim("cid_10") != "", utrim("cid_10"))).alias("cid_10"),
+        ).alias("state"),
+    )
+    in_time = Window.partitionBy("codigo").orderBy("recebido_em")
+    before = F.lag(F.struct("state")).over(in_time)
+    changes = latest_per_key(rows, ["codigo", "recebido_em"]).withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before.state").eqNullSafe(F.col("state")))
+    return changes.select(
+        "codigo",
+        F.row_number().over(in_time).alias("versao"),
+        "state.*",
+        F.col("recebido_em").alias("valido_de"),
+        F.lead("recebido_em").over(in_time).alias("valido_ate"),
+    )

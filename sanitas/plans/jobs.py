@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.functions.text import decode_array
-from sanitas.operators import allocation, catalog, quality, records
+from sanitas.operators import allocation, catalog, entities, quality, records, sites, surveillance
+from sanitas.operators.entities import EntityLoad
 from sanitas.plans import reports, store
 from sanitas.plans.model import HealthModel
-from sanitas.sources import fhir, files, hl7, manifest, workbook
+from sanitas.session import saved
+from sanitas.sources import fhir, files, hl7, manifest, uploads, workbook
 
 
 def _model(spark: SparkSession, root: str, **kw) -> HealthModel:
@@ -88,9 +90,6 @@ def patient_load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def load_patients_all_sources(spark: SparkSession, root: str, exigir_cpf: bool = True) -> DataFrame:
     """Patients from tabular files, FHIR resources and HL7 messages, cleaned together."""
-    from sanitas.operators import entities
-    from sanitas.operators.entities import EntityLoad
-
     m = _model(spark, root)
     raw = m.raw["pacientes_raw"].drop("fonte").withColumn("origem", F.lit("arquivo"))
     fh = m.raw["pacientes_fhir"]
@@ -263,6 +262,13 @@ def specialty_gap_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     return reports.specialty_gap_by_municipality(m.unplaced_patients, m.hospitais, m.municipios)
 
 
+def plan_hospital_sites(spark: SparkSession, root: str, n: int = 10, km: float = 50.0) -> DataFrame:
+    """The municipalities whose new hospitals would reach most patients without their specialty nearby."""
+    m = _model(spark, root)
+    gaps = reports.specialty_gap_by_municipality(m.unplaced_patients, m.hospitais, m.municipios, km)
+    return sites.plan_sites(gaps.where("hospitais_50km = 0"), m.municipios, n, km)
+
+
 def approx_distance_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return reports.approx_distance_quantiles_by_state(m.pacientes, m.hospitais, m.municipios)
@@ -329,9 +335,32 @@ def link_patient_records(spark: SparkSession, root: str) -> DataFrame:
     return records.link_patient_records(m.raw["pacientes_raw"], fp, hp)
 
 
+def find_possible_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Patients probably registered twice under different ids, for a clerk to review.
+
+    Loaded and uploaded patients are compared together; where both have an id,
+    the uploaded record counts.
+    """
+    m = _model(spark, root)
+    sent = saved(uploads.read_uploads(m.raw["envios_pacientes"], "pacientes"))
+    uploaded = saved(EntityLoad("pacientes", entities.type_patients(sent, m.municipios, m.cid10), ["codigo"], extra_keys=[["cpf"]]).stored)
+    others = m.unplaced_patients.join(uploaded.select("codigo"), "codigo", "left_anti")
+    return records.possible_duplicates(others.unionByName(uploaded))
+
+
+def track_patient_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each patient's municipality, insurance or diagnosis changed."""
+    return records.patient_history(_model(spark, root).raw["pacientes_raw"])
+
+
 # -------------------------------------------------------------------- HL7
 
 
+def detect_diagnosis_outbreaks(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a diagnosis is unusually frequent in a state."""
+    return surveillance.detect_outbreaks(surveillance.diagnosis_cases(_model(spark, root).raw["mensagens_hl7"]))
+
+
 def scan_hl7_messages(spark: SparkSession, root: str) -> DataFrame:
     return hl7.split_messages(_model(spark, root).raw["mensagens_hl7"])
 

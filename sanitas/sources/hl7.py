@@ -38,7 +38,7 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def _first_segment(texto: Column, name: str) -> Column:
+def first_segment(texto: Column, name: str) -> Column:
     """The first segment whose name (field 0) is ``name``, or null."""
     segs = F.split(texto, "\n")
     return F.get(F.filter(segs, lambda s: F.substring_index(s, "|", 1) == name), 0)
@@ -53,7 +53,7 @@ def patients_from_messages(messages: DataFrame, keep: tuple[str, ...] = ("arquiv
     when absent or empty; cpf: always null. Messages without a PID, or whose
     PID stops before field 3, are skipped.
     """
-    pid = _first_segment(F.col("texto"), "PID")
+    pid = first_segment(F.col("texto"), "PID")
     df = messages.select(*keep, F.split(pid, r"\|", -1).alias("_f"))
     df = df.where(F.size("_f") > 3)
     f3 = F.substring_index(F.substring_index(_field(F.col("_f"), 3), "~", 1), "^", 1)

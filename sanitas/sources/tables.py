@@ -13,6 +13,7 @@ RAW_TABLES = (
     "pacientes_raw",
     "pacientes_fhir",
     "mensagens_hl7",
+    "envios_pacientes",
 )
 
 # Raw table behind each stored entity.
@@ -31,12 +32,11 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
 
     A table stored as one small file with a single row group is read by one
     task, leaving every other core idle through all the row-wise cleaning that
-    follows. With ``spread``, such a scan is dealt round-robin over the
-    default parallelism; a large table already splits into at least that many
-    partitions and is left alone, so no shuffle is added at scale.
+    follows. On a local master, ``spread`` deals such a scan round-robin over the
+    cores. On a cluster, tables are never shuffled for this.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
+    if spread and spark.sparkContext.master.startswith("local"):
         target = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
             df = df.repartition(target)

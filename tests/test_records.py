@@ -1,6 +1,8 @@
 import random
+from datetime import datetime
 
 from sanitas.operators.components import bipartite_components, connected_components
+from sanitas.operators.records import patient_history, possible_duplicates
 
 
 def test_components_match_union_find(spark):
@@ -41,3 +43,49 @@ def test_components_ignore_nulls_self_links_and_repeats(spark):
     got = connected_components(spark.createDataFrame(rows, "a long, b long"), "a", "b")
     assert sorted(map(tuple, got.collect())) == [(2, 1), (3, 1), (9, 8)]
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def _within_one_edit(a, b):
+    if abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    a, b = sorted((a, b), key=len)
+    return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def test_possible_duplicates_equal_a_plain_comparison_of_all_names(spark):
+    rnd = random.Random(3)
+    stems = ["ana lima", "jo paz", "a", "ab", "bia"]
+    rows = []
+    for i in range(150):
+        name = list(rnd.choice(stems))
+        for _ in range(rnd.randrange(3)):
+            at = rnd.randrange(len(name) + 1)
+            name[at : at + rnd.randrange(2)] = rnd.choice(["", "x", "a"])
+        rows.append((f"p{i:03d}", rnd.choice([1, 2, None]), "".join(name)))
+    rows += [("q1", 3, "  JOÃO   Sá "), ("q2", 3, "joao sa"), ("q3", 3, "joao sā"), ("q4", 3, None), ("q5", 3, " "), ("q6", 3, "")]
+    got = [tuple(r) for r in possible_duplicates(spark.createDataFrame(rows, "codigo string, cod_municipio long, nome_completo string")).collect()]
+    plain = [(c, m, " ".join((n or "").lower().translate(str.maketrans("ãáà", "aaa")).split())) for c, m, n in rows]
+    wanted = {(a[0], b[0], a[1], int(a[2] != b[2])) for a in plain for b in plain if a[0] < b[0] and a[1] == b[1] and a[1] and a[2] and b[2] and _within_one_edit(a[2], b[2])}
+    assert len(got) == len(set(got)) and set(got) == wanted and ("q1", "q2", 3, 0) in wanted
+
+
+def test_history_has_a_version_for_each_change(spark):
+    day = lambda d: datetime(2025, 3, d)
+    one, two = "0" * 31 + "1", "0" * 31 + "2"
+    rows = [
+        (one, "35.0", "Sim", " a01 ", "f1", 1, day(1)),
+        (one, "35.0", "Sim", " a01 ", "f1", 1, day(1)),
+        (one, "35", "SIM", "A01", "f2", 1, day(2)),
+        (one, "36", "SIM", "A01", "f3", 1, day(3)),
+        (one, "35", "SIM", "A01", "f3", 2, day(3)),
+        (one, "x", "SIM", " ", "f4", 1, day(4)),
+        (one, None, "sim", None, "f5", 1, day(5)),
+        (one, "35", "SIM", "A01", "f6", 1, day(6)),
+        (two, None, None, None, "f1", 2, day(1)),
+    ]
+    raw = spark.createDataFrame(rows, "codigo string, cod_municipio string, convenio string, cid_10 string, arquivo string, linha long, recebido_em timestamp")
+    got = sorted(tuple(r)[1:] for r in patient_history(raw).collect() if r.codigo.endswith("1"))
+    assert got == [(1, 35, True, "A01", day(1), day(4)), (2, None, True, None, day(4), day(6)), (3, 35, True, "A01", day(6), None)]
+    assert [tuple(r)[1:] for r in patient_history(raw).collect() if r.codigo.endswith("2")] == [(1, None, False, None, day(1), None)]
