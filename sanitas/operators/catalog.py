@@ -27,19 +27,19 @@ def placeholder_description(code: F.Column) -> F.Column:
     return F.concat(F.lit("CID (código "), code, F.lit(") - Criado Automaticamente"))
 
 
-def register_unknown_icd(catalog: DataFrame, pacientes_raw: DataFrame) -> DataFrame:
-    """The catalog plus a placeholder row for each unknown code of at most 10 characters.
-
-    Placeholders take the loader rule's specialty. Catalog rows are unchanged
-    and no code appears twice.
-    """
+def placeholders(catalog: DataFrame, pacientes_raw: DataFrame) -> DataFrame:
+    """A catalog row for each unknown code of at most 10 characters, with the loader rule's specialty."""
     unknown = unknown_icd_codes(pacientes_raw, catalog).where(F.length("codigo") <= 10)
-    extra = unknown.select(
+    return unknown.select(
         "codigo",
         placeholder_description(F.col("codigo")).alias("descricao"),
         classify("codigo", "loader").alias("especialidade"),
     )
-    return catalog.select("codigo", "descricao", "especialidade").unionByName(extra)
+
+
+def register_unknown_icd(catalog: DataFrame, pacientes_raw: DataFrame) -> DataFrame:
+    """The catalog, its rows unchanged, plus the placeholders for unknown codes. No code appears twice."""
+    return catalog.select("codigo", "descricao", "especialidade").unionByName(placeholders(catalog, pacientes_raw))
 
 
 def classify_codes(codes: DataFrame, col: str = "codigo") -> DataFrame:

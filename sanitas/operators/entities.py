@@ -275,7 +275,7 @@ class EntityLoad:
 
     @property
     def rejected(self) -> DataFrame:
-        prov = [c for c in ("arquivo", "linha") if c in self.typed.columns]
+        prov = [c for c in ("origem", "arquivo", "linha") if c in self.typed.columns]
         counted = self.typed.groupBy(*prov).agg(
             F.count(F.lit(1)).alias("copias"),
             F.first("_motivo", ignorenulls=True).alias("_motivo"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,16 +72,21 @@ FOREIGN_KEYS = [
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Referenced values missing from their target table, with referencing row counts.
 
-    References are counted per value first (combined map-side), so only one
-    row per distinct value meets the anti join.
+    One pass over a table counts all its references per value, combined map-side,
+    so only one row per distinct value meets the anti join.
     """
-    parts = []
-    for src, col, dst, dcol in FOREIGN_KEYS:
-        refs = tables[src].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("linhas"))
-        target = tables[dst].select(F.col(dcol).alias("_v")).distinct()
-        orphans = refs.join(target, "_v", "left_anti")
-        parts.append(orphans.select(F.lit(f"{src}.{col}").alias("relacao"), F.col("_v").cast("string").alias("valor"), "linhas"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def references(src: str) -> DataFrame:
+        each = [
+            F.struct(F.lit(f"{src}.{col}").alias("relacao"), F.lit(dst).alias("_alvo"), F.col(col).cast("string").alias("valor"))
+            for table, col, dst, _ in FOREIGN_KEYS
+            if table == src
+        ]
+        return tables[src].select(F.explode(F.array(*each)).alias("_r")).select("_r.*")
+
+    sources = dict.fromkeys(src for src, _, _, _ in FOREIGN_KEYS)
+    targets = dict.fromkeys((dst, col) for _, _, dst, col in FOREIGN_KEYS)
+    used = reduce(DataFrame.unionByName, map(references, sources)).where(F.col("valor").isNotNull())
+    known = reduce(DataFrame.unionByName, [tables[dst].select(F.lit(dst).alias("_alvo"), F.col(col).cast("string").alias("valor")) for dst, col in targets])
+    counted = used.groupBy("relacao", "_alvo", "valor").agg(F.count(F.lit(1)).alias("linhas"))
+    return counted.join(known, ["_alvo", "valor"], "left_anti").select("relacao", "valor", "linhas")

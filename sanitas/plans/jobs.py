@@ -19,6 +19,10 @@ from sanitas.session import saved
 from sanitas.sources import fhir, files, hl7, manifest, uploads, workbook
 
 
+#: Parts that the doctors of one city are dealt over where they meet its hospitals.
+CITY_PARTS = 32
+
+
 def _model(spark: SparkSession, root: str, **kw) -> HealthModel:
     return HealthModel.from_folder(spark, root, **kw)
 
@@ -91,18 +95,7 @@ def patient_load_stats(spark: SparkSession, root: str) -> DataFrame:
 def load_patients_all_sources(spark: SparkSession, root: str, exigir_cpf: bool = True) -> DataFrame:
     """Patients from tabular files, FHIR resources and HL7 messages, cleaned together."""
     m = _model(spark, root)
-    raw = m.raw["pacientes_raw"].drop("fonte").withColumn("origem", F.lit("arquivo"))
-    fh = m.raw["pacientes_fhir"]
-    fp = fhir.flatten_patients(fh, keep=("arquivo", "linha", "recebido_em")).withColumn("origem", F.lit("fhir"))
-    msgs = hl7.split_messages(m.raw["mensagens_hl7"], keep=("arquivo", "recebido_em"))
-    hp = hl7.patients_from_messages(msgs, keep=("arquivo", "mensagem", "recebido_em"))
-    hp = hp.withColumn("linha", F.col("mensagem").cast("long")).drop("mensagem").withColumn("origem", F.lit("hl7"))
-    union = raw.unionByName(fp, allowMissingColumns=True).unionByName(hp, allowMissingColumns=True)
-    typed = entities.type_patients(union, m.municipios, m.cid10, require_cpf=exigir_cpf)
-    load = EntityLoad("pacientes", typed, ["codigo"], extra_keys=[["cpf"]])
-    base = load.stored_full
-    placed = allocation.allocate_patients_nearest(base, m.hospitais, m.municipios)
-    return placed.select(*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id", "origem")
+    return m.placed(m.all_sources_load(exigir_cpf).stored_full).select(*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id", "origem")
 
 
 # ------------------------------------------------------------- allocation
@@ -142,7 +135,11 @@ def radius_join(spark: SparkSession, root: str, km: float = 30.0) -> DataFrame:
     dm = d.select("_dm").distinct().join(F.broadcast(pts.toDF("_dm", "_dlat", "_dlon")), "_dm")
     hm = h.select("_hm").distinct().join(F.broadcast(pts.toDF("_hm", "_hlat", "_hlon")), "_hm")
     pairs = allocation.municipality_pairs(dm, hm, km)
-    return d.join(pairs, "_dm").join(h, "_hm").select("medico_id", "hospital_id", "distance_km")
+    # All doctors and hospitals of a city meet on one key. Dealing the doctors
+    # over parts, each with all the hospitals, splits the largest city.
+    h = h.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CITY_PARTS - 1))))
+    near = d.join(pairs, "_dm").withColumn("_part", F.pmod(F.xxhash64("medico_id"), F.lit(CITY_PARTS)).cast("int"))
+    return near.join(h, ["_hm", "_part"]).select("medico_id", "hospital_id", "distance_km")
 
 
 def hospitals_with_specialty(spark: SparkSession, root: str, especialidade: str = "Clínica Geral") -> DataFrame:

@@ -12,10 +12,12 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sanitas.operators import allocation, entities
-from sanitas.operators.entities import EntityLoad
+from sanitas.operators.entities import PROVENANCE, EntityLoad
 from sanitas.session import materialize
+from sanitas.sources import fhir, hl7
 from sanitas.sources.tables import ENTITY_TABLES, RawTables
 
 
@@ -61,6 +63,17 @@ class HealthModel:
         typed = entities.type_patients(self.raw["pacientes_raw"], self.municipios, self.catalog_for_patients)
         return EntityLoad("pacientes", typed, ["codigo"], extra_keys=[["cpf"]])
 
+    def all_sources_load(self, require_cpf: bool = True) -> EntityLoad:
+        """Patients from tabular files, FHIR resources and HL7 messages under one set of rules; ``origem`` tells which."""
+        raw = self.raw["pacientes_raw"].drop("fonte").withColumn("origem", F.lit("arquivo"))
+        resources = fhir.flatten_patients(self.raw["pacientes_fhir"], keep=PROVENANCE).withColumn("origem", F.lit("fhir"))
+        messages = hl7.split_messages(self.raw["mensagens_hl7"], keep=("arquivo", "recebido_em"))
+        admitted = hl7.patients_from_messages(messages, keep=("arquivo", "mensagem", "recebido_em"))
+        admitted = admitted.withColumn("linha", F.col("mensagem").cast("long")).drop("mensagem").withColumn("origem", F.lit("hl7"))
+        union = raw.unionByName(resources, allowMissingColumns=True).unionByName(admitted, allowMissingColumns=True)
+        typed = entities.type_patients(union, self.municipios, self.catalog_for_patients, require_cpf=require_cpf)
+        return EntityLoad("pacientes", typed, ["codigo"], extra_keys=[["cpf"]])
+
     # ------------------------------------------------------------- tables
 
     # Reference dimensions and hospitals are small next to patients and are
@@ -108,8 +121,11 @@ class HealthModel:
     @cached_property
     def pacientes(self) -> DataFrame:
         """Stored patients with their nearest-hospital allocation."""
-        placed = allocation.allocate_patients_nearest(self.unplaced_patients, self.hospitais, self.municipios)
-        return placed.select(*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id")
+        return self.placed(self.unplaced_patients).select(*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id")
+
+    def placed(self, patients: DataFrame) -> DataFrame:
+        """Patients with their nearest hospital, in ``hospital_alocado_id``."""
+        return allocation.allocate_patients_nearest(patients, self.hospitais, self.municipios)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -8,7 +8,7 @@ per patient, and hot keys are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanitas.functions.geo import haversine_km, point_wkt
@@ -240,20 +240,20 @@ def distance_to_care_by_state(pacientes: DataFrame, hospitais: DataFrame, munici
     return out
 
 
-def approx_distance_quantiles_by_state(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of trip distance per state.
+def approx_distance_quantiles_by_state(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Median and 90th percentile of trip distance per state.
 
-    Distances are computed once per (municipality, hospital) group and fanned
-    back out to patients only inside the mergeable quantile sketch; a rank
-    error of at most 1/``accuracy`` of the state's patients is allowed.
+    Patients are counted per distance first, so a quantile is read off running
+    sums over at most (municipality, hospital) many rows of a state.
     """
-    t = _care_trips(pacientes, hospitais, municipios)
-    rows = t.select("codigo_uf", "_km", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one"))
-    return rows.groupBy("codigo_uf").agg(
-        F.count(F.lit(1)).alias("pacientes"),
-        F.percentile_approx("_km", 0.5, accuracy).alias("km_p50"),
-        F.percentile_approx("_km", 0.9, accuracy).alias("km_p90"),
-    )
+    counts = _care_trips(pacientes, hospitais, municipios).groupBy("codigo_uf", "_km").agg(F.sum("_n").alias("_n"))
+    state = Window.partitionBy("codigo_uf")
+    ranked = counts.withColumn("_upto", F.sum("_n").over(state.orderBy("_km"))).withColumn("_all", F.sum("_n").over(state))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("_upto") >= F.lit(share) * F.col("_all"), F.col("_km")))
+
+    return ranked.groupBy("codigo_uf").agg(F.sum("_n").alias("pacientes"), quantile(0.5).alias("km_p50"), quantile(0.9).alias("km_p90"))
 
 
 def specialty_gap_by_municipality(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 50.0) -> DataFrame:

@@ -24,6 +24,15 @@ def test_append_keeps_stored_rows_and_can_be_repeated(spark, scratch):
     assert store.read_stored(spark, scratch, "hospitais").count() == 1
 
 
+def test_unknown_codes_join_the_stored_catalog_once(spark, scratch):
+    store.write_stored(spark.createDataFrame([("J45", "Asma", "Pneumologia")], "codigo string, descricao string, especialidade string"), scratch, "cid10")
+    patients = spark.createDataFrame([("1", "J45"), ("2", "K99"), ("3", "K99"), ("4", "longer than 10"), (None, "A00"), ("5", "")], "cpf string, cid_10 string")
+    for _ in range(2):
+        got = {tuple(r) for r in etl.register_unknown_codes(spark, patients, scratch).collect()}
+        assert got == {("J45", "Asma", "Pneumologia"), ("K99", "CID (código K99) - Criado Automaticamente", "Gastroenterologia")}
+    assert store.current_parts(spark, scratch, "cid10_recusados") == []
+
+
 @pytest.fixture()
 def folder(scratch):
     """Made-up entity files of several formats, with a manifest."""
