@@ -14,6 +14,8 @@ from sanitas.llm.ngrams import ngram_buckets
 #: Characters in an n-gram, and the power of two of the buckets that they hash to.
 SIZES = (4, 5)
 BITS = 20
+#: A document is toxic from this score on.
+THRESHOLD = 0.3
 
 
 def _buckets(text: str | None) -> np.ndarray:
@@ -93,7 +95,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows: int = 10_000) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, max_rows: int = 10_000) -> DataFrame:
     """Score every document, having learnt from the labelled ones.
 
     Documents whose crc32(doc_id) mod 4 is 2 are held out: their labels are never
@@ -106,7 +108,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, labelled_documents: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, labels: DataFrame, labelled_documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Keep the documents that score below ``threshold``, with their columns as they are."""
     known = labelled_documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
     return documents.where(toxicity_score(F.col("text"), fit_toxicity(known)) < threshold)

@@ -12,7 +12,7 @@ from sanitas.llm.mixing import mix_to_targets
 from sanitas.llm.passages import drop_repeated_passages, repeated_passages
 from sanitas.llm.secret_scan import read_ledger, scan_versions
 from sanitas.llm.simhash import fingerprint, keep_one_per_group, near_duplicates, tree_links
-from sanitas.llm.toxicity import score_toxicity
+from sanitas.llm.toxicity import drop_toxic, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, _key string"
 WORDS = [a + b + c for a in ("ba", "do", "ki", "lu", "me") for b in ("ran", "sto", "vil", "pes") for c in ("", "da", "ri", "mo", "ten")]
@@ -119,6 +119,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.98 * len(held)
 
 
+def test_documents_called_toxic_are_dropped(spark):
+    # Equal texts of which two in five are labelled toxic all score about 0.4.
+    rows = table(spark, ["You grobnik."] * 200)
+    labels = spark.createDataFrame([(i, int(i % 5 < 2)) for i in range(200)], "doc_id long, toxic int")
+    scored = score_toxicity(rows, labels).agg(F.min("score"), F.max("score"), F.min("predicted")).first()
+    assert 0.3 < scored[0] <= scored[1] < 0.5 and scored[2] == 1
+    assert drop_toxic(rows, labels, rows).count() == 0
+
+
 def test_mixture_meets_the_targets(spark):
     rnd = random.Random(8)
     other = lambda t: t.replace("a", "ö").replace("i", "ü")
