@@ -52,16 +52,14 @@ def recurring_shapes(index: DataFrame, parsed: DataFrame, min_documents: int) ->
     line recurs as itself or through its leaf's template.
 
     Copies of one document repeat every line of it, which makes none of them
-    boilerplate. So n copies count as one: the number of unrelated documents is
-    (sum n)^2 / sum n^2 over the origins. Returns (shape), each once.
+    boilerplate. So all copies count as one origin, however many there are.
+    Returns (shape), each once.
     """
 
     def unrelated(by: str, rows: DataFrame) -> DataFrame:
-        per_origin = rows.groupBy(by, "origin").agg(F.sum("n").cast("double").alias("n"))
-        spread = F.pow(F.sum("n"), F.lit(2)) / F.sum(F.col("n") * F.col("n"))
-        return per_origin.groupBy(by).agg(spread.alias("spread")).where(F.col("spread") >= min_documents).select(by)
+        return rows.select(by, "origin").distinct().groupBy(by).agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= min_documents).select(by)
 
-    counted = saved(index.groupBy("leaf", "shape", "origin").agg(F.count(F.lit(1)).alias("n")))
+    counted = saved(index.select("leaf", "shape", "origin").distinct())
     same = saved(unrelated("shape", counted))
     varied = saved(counted.join(same, "shape", "left_anti"))
     busy = saved(unrelated("leaf", varied))

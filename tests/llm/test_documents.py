@@ -42,6 +42,14 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert drop_recurring_lines(rows.limit(0)).count() == 0
 
 
+def test_many_copies_do_not_hide_a_recurring_line(spark):
+    rnd = random.Random(9)
+    line = "Printed for the members of the society"
+    texts = [f"{prose(rnd, 1)}\n{line}\n{prose(rnd, 2)}" for _ in range(15)]
+    got = drop_recurring_lines(table(spark, [*texts, *[texts[0]] * 300])).collect()
+    assert not any(line in r.text for r in got) and all(r.text.count("\n") == 1 for r in got)
+
+
 def test_a_position_that_varies_becomes_a_wildcard(spark):
     rnd = random.Random(2)
     texts = [f"{prose(rnd, 1)}\nPosted in the archive by {name} for all readers\n{prose(rnd, 1)}" for name in WORDS[:25]]
