@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sanitas.operators.components import connected_components
 from sanitas.session import saved
 
 WILDCARD = "<*>"
@@ -12,6 +13,12 @@ WILDCARD = "<*>"
 VARIABLE_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*"
 #: A template reached by generalising positions keeps at least this share of fixed tokens.
 FIXED_SHARE = 0.6
+#: Texts are compared in pieces of a few words, cut at sentence ends and before some letters, so an edited word changes one or two pieces.
+PIECE_END = r"[.!?\n][\s.!?]*+| (?=[a-h])"
+#: Numbers spread evenly over 64 bits.
+SKETCH = [(k * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for k in range(1, 13)]
+#: Documents are copies of each other if their sketches agree in this share.
+COPY_SHARE = 1 / 3
 
 
 def line_shapes(text: Column) -> Column:
@@ -20,34 +27,52 @@ def line_shapes(text: Column) -> Column:
     return F.transform(F.split(F.regexp_replace(general, r"[^\S\n ]+| {2,}", " "), "\n"), F.trim)
 
 
-def _opening(line: Column) -> Column:
-    """The first two tokens of a line."""
-    return F.substring_index(F.trim(line), " ", 2)
+def document_origins(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The origin of every document with text: copies of one document, edited ones too, share it.
+
+    A text's sketch holds, for each of ``SKETCH`` fixed numbers, the digest of
+    the piece nearest to it, so two sketches agree in about the share of pieces
+    that their texts have in common. Documents that agree in two neighbouring
+    places are compared with the first such document, and are copies if at least
+    ``COPY_SHARE`` of the sketch agrees, directly or in steps. A header or
+    footer in common is too little for that. Returns (_key, origin).
+    """
+    pieces = F.transform(F.array_remove(F.split(F.col(text), PIECE_END), ""), lambda x: F.xxhash64(x))
+    hashed = documents.select(F.col(key).alias("_key"), pieces.alias("_pieces")).where(F.size("_pieces") > 0)
+    nearest = [F.array_min(F.transform("_pieces", lambda x, c=c: x.bitwiseXOR(F.lit(c)))) for c in SKETCH]
+    sketches = saved(hashed.select("_key", F.array(*nearest).alias("sketch")).select("_key", "sketch", F.xxhash64("sketch").alias("print")))
+    unique = saved(sketches.select("print", "sketch").distinct())
+    bands = F.array(*[F.xxhash64(F.lit(i), F.col("sketch")[i], F.col("sketch")[i + 1]) for i in range(0, len(SKETCH), 2)])
+    banded = unique.select("print", F.explode(bands).alias("band"))
+    first = banded.groupBy("band").agg(F.min("print").alias("first"), F.max("print").alias("last")).where("first < last").select("band", "first")
+    pairs = banded.join(first, "band").where("print != first").select("print", "first").distinct()
+    both = pairs.join(unique, "print").join(unique.select(F.col("print").alias("first"), F.col("sketch").alias("other")), "first")
+    agree = sum(((F.col("sketch")[i] == F.col("other")[i]).cast("int") for i in range(len(SKETCH))), F.lit(0))
+    copies = connected_components(both.where(agree >= COPY_SHARE * len(SKETCH)), "print", "first")
+    named = sketches.select("_key", "print").join(copies.withColumnRenamed("node", "print"), "print", "left")
+    return named.groupBy("_key").agg(F.min(F.coalesce("component", "print")).alias("origin"))
 
 
 def parse_lines(documents: DataFrame, key: str, text: str, depth: int, min_tokens: int) -> DataFrame:
     """Each document's distinct line shapes and their place in the template tree.
 
     The tree's first level is a line's token count, the next ``depth`` levels are
-    its leading tokens. Returns _key, origin, leaf, shape (digests) and line.
-    ``origin`` tells documents apart by how their first and last lines open, so
-    copies of one document share it.
+    its leading tokens. Returns _key, leaf, shape (digests) and line.
     """
     shapes = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), line_shapes(F.col(text)).alias("_lines"))
-    origin = F.xxhash64(_opening(F.element_at("_lines", 1)), _opening(F.element_at("_lines", -1)))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return (
-        shapes.select("_key", origin.alias("origin"), F.explode(F.array_distinct("_lines")).alias("line"))
+        shapes.select("_key", F.explode(F.array_distinct("_lines")).alias("line"))
         .where((tokens >= min_tokens) & (F.col("line") != ""))
-        .select("_key", "origin", F.xxhash64(tokens, F.substring_index("line", " ", depth)).alias("leaf"), F.xxhash64("line").alias("shape"), "line")
+        .select("_key", F.xxhash64(tokens, F.substring_index("line", " ", depth)).alias("leaf"), F.xxhash64("line").alias("shape"), "line")
     )
 
 
 def recurring_shapes(index: DataFrame, parsed: DataFrame, min_documents: int) -> DataFrame:
     """Digests of the line shapes that recur in at least ``min_documents`` unrelated documents.
 
-    ``parsed`` is what ``parse_lines`` returns, ``index`` the same without the lines
-    themselves. Lines in one leaf share a template: a position keeps its token
+    ``parsed`` is what ``parse_lines`` returns, ``index`` the same with each
+    document's origin and without the lines themselves. Lines in one leaf share a template: a position keeps its token
     where most of the leaf's lines agree, and becomes a wildcard elsewhere. A
     line recurs as itself or through its leaf's template.
 
@@ -88,7 +113,9 @@ def drop_recurring_lines(documents: DataFrame, key: str = "doc_id", text: str =
     """
     parsed = parse_lines(documents, key, text, depth, min_tokens)
     index = saved(parsed.drop("line"))
-    recurring = saved(recurring_shapes(index, parsed, min_documents))
+    origins = document_origins(documents, key, text).withColumnRenamed("_key", "_id")
+    known = index.join(origins, F.col("_key").eqNullSafe(F.col("_id"))).select("leaf", "shape", "origin")
+    recurring = saved(recurring_shapes(known, parsed, min_documents))
     hits = index.join(recurring, "shape", "left_semi").groupBy("_key").agg(F.collect_set("shape").alias("_drop"))
     # Packing each row keeps its columns apart from the helper columns, whatever their names.
     rows = documents.select(F.struct(*documents.columns).alias("_row"), F.col(key).alias("_id")).join(hits, F.col("_id").eqNullSafe(F.col("_key")), "left")

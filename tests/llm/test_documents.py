@@ -50,6 +50,17 @@ def test_many_copies_do_not_hide_a_recurring_line(spark):
     assert not any(line in r.text for r in got) and all(r.text.count("\n") == 1 for r in got)
 
 
+def test_a_header_and_footer_on_every_document_go(spark):
+    rnd = random.Random(10)
+    header, footer = "The weekly letter of the society", "Printed by the society for its members"
+    bodies = [prose(rnd, 6) for _ in range(30)]
+    original = [prose(rnd, 1) for _ in range(12)]
+    # Copies that each have a sentence of their own keep their lines.
+    edited = ["\n".join([*original[:i], prose(rnd, 1), *original[i + 1 :]]) for i in range(12)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, [*(f"{header}\n{b}\n{footer}" for b in bodies), *edited])).collect()}
+    assert [got[i] for i in range(42)] == [*bodies, *edited]
+
+
 def test_a_position_that_varies_becomes_a_wildcard(spark):
     rnd = random.Random(2)
     texts = [f"{prose(rnd, 1)}\nPosted in the archive by {name} for all readers\n{prose(rnd, 1)}" for name in WORDS[:25]]
