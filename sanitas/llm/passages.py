@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by hashing their sentences and lines."""
+"""Passages that repeat across or within documents, found by hashing their sentences and lines."""
 
 from __future__ import annotations
 
@@ -47,20 +47,21 @@ def text_units(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30) -> DataFrame:
-    """Passages that an earlier document has already.
+    """Passages that an earlier document, or the same one further up, has already.
 
-    Documents rank by ``key``. Each sentence belongs to the first document that
-    has it, wherever it stands; later documents repeat it. Repeated sentences in
-    a row form a passage, which counts from ``min_words`` words. Sentences that
-    only repeat within one document, and short common ones, are left alone.
+    Documents rank by ``key``. Each sentence belongs to the first place in the
+    first document that has it; every other occurrence repeats it, in that
+    document too. Repeated sentences in a row form a passage, which counts from
+    ``min_words`` words, so short common sentences are left alone.
 
     Returns (key, start, end, n_words, kept_in): offsets in characters of the
     original text, end exclusive, and the documents that keep the sentences. Null
     and empty texts have none. Rows with the same key count as one document.
     """
     units = saved(text_units(documents.where(F.col(key).isNotNull()), key, text))
-    owners = units.groupBy("digest").agg(F.min("_key").alias("_owner"), F.max("_key").alias("_last")).where("_owner < _last").select("digest", "_owner")
-    repeats = units.join(owners, "digest").where("_key > _owner").drop("digest").distinct()
+    at = F.struct("_key", "place")
+    owners = units.groupBy("digest").agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where("_first < _last").select("digest", "_first")
+    repeats = units.join(owners, "digest").where(at != F.col("_first")).withColumn("_owner", F.col("_first._key")).drop("digest", "_first").distinct()
     in_order = Window.partitionBy("_key").orderBy("place", "start", "end")
     runs = repeats.withColumn("_run", F.col("place") - F.row_number().over(in_order))
     return (

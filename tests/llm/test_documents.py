@@ -68,12 +68,12 @@ def test_a_position_that_varies_becomes_a_wildcard(spark):
     assert not any("Posted" in t for t in got) and all(t.count("\n") == 1 for t in got)
 
 
-def test_passages_leave_all_documents_but_the_first(spark):
+def test_passages_leave_all_places_but_the_first(spark):
     rnd = random.Random(3)
     passage, own = prose(rnd, 7), [prose(rnd, 3) for _ in range(3)]
     texts = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}", "", None, passage.upper(), "Short one. " * 40]
     found = {r.doc_id: (r.start, r.end, r.kept_in) for r in repeated_passages(table(spark, texts)).collect()}
-    assert found == {1: (len(own[1]) + 1, len(own[1]) + 1 + len(passage), [0]), 4: (0, len(passage), [0])}
+    assert found == {1: (len(own[1]) + 1, len(own[1]) + 1 + len(passage), [0]), 4: (0, len(passage), [0]), 5: (11, 439, [5])}
     cut = {r.doc_id: r for r in drop_repeated_passages(table(spark, texts)).collect()}
     assert cut[1].text == f"{own[1]}  {own[2]}" and cut[0].text == texts[0] and cut[3].text is None and cut[4].text == ""
     assert "".join(texts[1][s.start : s.end] for s in cut[1].kept_spans) == cut[1].text
