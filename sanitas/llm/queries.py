@@ -5,14 +5,17 @@ Each function takes a session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.llm.decontamination import find_contained_items
+from sanitas.llm.filter_audit import audit_filters, judge_texts
 from sanitas.llm.line_templates import drop_recurring_lines
 from sanitas.llm.mixing import mix_to_targets
+from sanitas.llm.packing import load_tokenizer, pack_documents
 from sanitas.llm.page_text import extract_page_text
 from sanitas.llm.passages import repeated_passages
 from sanitas.llm.secret_scan import RULES, scan_versions
@@ -88,3 +91,18 @@ def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near neighbours and the smallest vector of its group."""
     groups = link_similar_vectors(_table(spark, folder, "embeddings"))
     return groups.select("vec_id", "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens, with a checksum of its tokens.
+
+    ``vocabulary`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = load_tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    packed = pack_documents(_table(spark, folder, "documents"), tokenizer)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they could run."""
+    return audit_filters(judge_texts(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
