@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sanitas.session import saved
 
@@ -91,18 +92,34 @@ def lay_out(sizes: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
     return pieces
 
 
-def token_pieces(text: Column, tokenizer: tiktoken.Encoding, capacity: int) -> Column:
-    """A text's tokens and ``END`` as little-endian 32-bit integers, cut after every ``capacity`` tokens."""
+def cut_tokens(texts: list[str], tokenizer: tiktoken.Encoding, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The tokens of texts, each followed by ``END``, cut after every ``capacity`` tokens.
 
-    @F.pandas_udf("array<binary>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(pieces)
+    Returns for every piece: the text's position, the tokens before it, the
+    text's tokens, and its ids (little-endian 32-bit integers).
+    """
+    ids = [np.append(tokenizer.encode_to_numpy(text, allowed_special="all"), np.uint32(END)).astype("<u4") for text in texts]
+    sizes = np.array([len(i) for i in ids])
+    row = np.repeat(np.arange(len(ids)), -(-sizes // capacity))
+    start = np.concatenate([np.arange(0, n, capacity) for n in sizes])
+    # All pieces lie one after the other in one buffer, so only their bounds are needed.
+    bounds = np.append((np.cumsum(sizes) - sizes)[row] + start, sizes.sum()) * 4
+    pieces = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.concatenate(ids))])
+    return row, start, sizes[row], pieces
+
+
+def tokenize(documents: DataFrame, tokenizer: tiktoken.Encoding, key: str, text: str, capacity: int, rows: int = 256) -> DataFrame:
+    """Every document's tokens as ``cut_tokens`` gives them, ``rows`` documents at a time: _key, start, doc_tokens, ids."""
 
-    def pieces(text: str) -> list[bytes]:
-        ids = np.array([*tokenizer.encode(text, allowed_special="all"), END], "<u4")
-        return [ids[at : at + capacity].tobytes() for at in range(0, len(ids), capacity)]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                keys, texts = batch.slice(at, rows).columns
+                row, start, doc_tokens, ids = cut_tokens(texts.to_pylist(), tokenizer, capacity)
+                yield pa.record_batch([keys.take(pa.array(row)), pa.array(start), pa.array(doc_tokens), ids], ["_key", "start", "doc_tokens", "ids"])
 
-    return encode(text)
+    plain = documents.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
+    return plain.mapInArrow(cut, StructType([plain.schema["_key"]]).add("start", "long").add("doc_tokens", "long").add("ids", "binary"))
 
 
 def pack_documents(documents: DataFrame, tokenizer: tiktoken.Encoding, key: str = "doc_id", text: str = "text", capacity: int = 1024, group_rows: int = 4096) -> DataFrame:
@@ -118,11 +135,7 @@ def pack_documents(documents: DataFrame, tokenizer: tiktoken.Encoding, key: str
     length, ids (little-endian 32-bit integers), doc_tokens, sequence_id and
     offset (the sequence's tokens before it).
     """
-    cut = documents.select(F.col(key).alias("_key"), token_pieces(F.coalesce(text, F.lit("")), tokenizer, capacity).alias("_pieces"))
-    doc_tokens = (F.size("_pieces") - 1) * F.lit(capacity).cast("long") + F.octet_length(F.element_at("_pieces", -1)) / 4
-    pieces = cut.select("_key", doc_tokens.cast("long").alias("doc_tokens"), F.posexplode("_pieces").alias("at", "ids")).select(
-        "_key", (F.col("at") * F.lit(capacity).cast("long")).alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", "doc_tokens"
-    )
+    pieces = tokenize(documents, tokenizer, key, text, capacity).select("_key", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", "doc_tokens")
     tokens = saved(pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
     shared = tokens.where(F.col("length") < capacity)
     groups = shared.count() // group_rows + 1
