@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.operators.components import connected_components
 from sanitas.session import saved
 
 WILDCARD = "<*>"
@@ -15,10 +14,10 @@ VARIABLE_TOKEN = r"(?<!\S)[^\s\d]*+\d\S*"
 FIXED_SHARE = 0.6
 #: Texts are compared in pieces of a few words, cut at sentence ends and before some letters, so an edited word changes one or two pieces.
 PIECE_END = r"[.!?\n][\s.!?]*+| (?=[a-h])"
-#: Numbers spread evenly over 64 bits.
-SKETCH = [(k * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for k in range(1, 13)]
-#: Documents are copies of each other if their sketches agree in this share.
-COPY_SHARE = 1 / 3
+#: Shorter pieces recur by chance, so they count only in texts without longer ones.
+PIECE_LENGTH = 16
+#: Pieces of each text that are compared: those with the smallest digests.
+SKETCH = 64
 
 
 def line_shapes(text: Column) -> Column:
@@ -30,27 +29,27 @@ def line_shapes(text: Column) -> Column:
 def document_origins(documents: DataFrame, key: str, text: str) -> DataFrame:
     """The origin of every document with text: copies of one document, edited ones too, share it.
 
-    A text's sketch holds, for each of ``SKETCH`` fixed numbers, the digest of
-    the piece nearest to it, so two sketches agree in about the share of pieces
-    that their texts have in common. Documents that agree in two neighbouring
-    places are compared with the first such document, and are copies if at least
-    ``COPY_SHARE`` of the sketch agrees, directly or in steps. A header or
-    footer in common is too little for that. Returns (_key, origin).
+    A text's sketch is its ``SKETCH`` smallest piece digests. Each digest leads to the first
+    document that has it, and a document belongs to the family of the one to which
+    most of its digests lead. It is a copy if over half of its digests
+    lead to members of its family, and then takes the family as its origin. A
+    notice in common, even a long one, leaves most of a text unexplained,
+    however many documents have it. Returns (_key, origin).
     """
-    pieces = F.transform(F.array_remove(F.split(F.col(text), PIECE_END), ""), lambda x: F.xxhash64(x))
-    hashed = documents.select(F.col(key).alias("_key"), pieces.alias("_pieces")).where(F.size("_pieces") > 0)
-    nearest = [F.array_min(F.transform("_pieces", lambda x, c=c: x.bitwiseXOR(F.lit(c)))) for c in SKETCH]
-    sketches = saved(hashed.select("_key", F.array(*nearest).alias("sketch")).select("_key", "sketch", F.xxhash64("sketch").alias("print")))
-    unique = saved(sketches.select("print", "sketch").distinct())
-    bands = F.array(*[F.xxhash64(F.lit(i), F.col("sketch")[i], F.col("sketch")[i + 1]) for i in range(0, len(SKETCH), 2)])
-    banded = unique.select("print", F.explode(bands).alias("band"))
-    first = banded.groupBy("band").agg(F.min("print").alias("first"), F.max("print").alias("last")).where("first < last").select("band", "first")
-    pairs = banded.join(first, "band").where("print != first").select("print", "first").distinct()
-    both = pairs.join(unique, "print").join(unique.select(F.col("print").alias("first"), F.col("sketch").alias("other")), "first")
-    agree = sum(((F.col("sketch")[i] == F.col("other")[i]).cast("int") for i in range(len(SKETCH))), F.lit(0))
-    copies = connected_components(both.where(agree >= COPY_SHARE * len(SKETCH)), "print", "first")
-    named = sketches.select("_key", "print").join(copies.withColumnRenamed("node", "print"), "print", "left")
-    return named.groupBy("_key").agg(F.min(F.coalesce("component", "print")).alias("origin"))
+    cut = documents.select(F.col(key).alias("_key"), F.array_remove(F.split(F.col(text), PIECE_END), "").alias("_pieces"))
+    long = F.filter("_pieces", lambda x: F.length(x) >= PIECE_LENGTH)
+    digests = F.transform(F.when(F.size(long) > 0, long).otherwise(F.col("_pieces")), lambda x: F.xxhash64(x))
+    sketch = F.slice(F.sort_array(F.array_distinct(digests)), 1, SKETCH)
+    sketches = saved(cut.select("_key", sketch.alias("sketch")).where(F.size("sketch") > 0).withColumn("print", F.xxhash64("sketch")))
+    pieces = saved(sketches.groupBy("print").agg(F.first("sketch").alias("sketch")).select("print", F.size("sketch").alias("size"), F.explode("sketch").alias("piece")))
+    first = pieces.groupBy("piece").agg(F.min("print").alias("first"), F.max("print").alias("last")).where("first < last").select("piece", "first")
+    # How many pieces lead from one document to another.
+    leads = saved(pieces.join(first, "piece").where("first != print").groupBy("print", "size", "first").agg(F.count(F.lit(1)).alias("n")))
+    family = saved(leads.groupBy("print").agg(F.max_by("first", F.struct("n", "first")).alias("family")))
+    of_first = family.select(F.col("print").alias("first"), F.col("family").alias("other"))
+    explained = leads.join(family, "print").join(of_first, "first", "left").where("first = family or other = family")
+    copies = explained.groupBy("print", "size", "family").agg(F.sum("n").alias("n")).where("2 * n > size").select("print", "family")
+    return sketches.select("_key", "print").join(copies, "print", "left").groupBy("_key").agg(F.min(F.coalesce("family", "print")).alias("origin"))
 
 
 def parse_lines(documents: DataFrame, key: str, text: str, depth: int, min_tokens: int) -> DataFrame:
@@ -68,38 +67,56 @@ def parse_lines(documents: DataFrame, key: str, text: str, depth: int, min_token
     )
 
 
-def recurring_shapes(index: DataFrame, parsed: DataFrame, min_documents: int) -> DataFrame:
+def unrelated(rows: DataFrame, by: str, min_documents: int) -> DataFrame:
+    """The values of ``by`` that occur in rows of at least ``min_documents`` origins."""
+    return rows.select(by, "origin").distinct().groupBy(by).agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= min_documents).select(by)
+
+
+def line_templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The templates that each line of (leaf, shape, n, line) may come from.
+
+    A template keeps a line's token where it is typical of the leaf and has a
+    wildcard elsewhere. A token is typical of its position if most of the leaf's lines
+    have it there, which finds the one template of a leaf, or if ``min_documents``
+    have it, which finds several. Returns (leaf, shape, template), without
+    templates that keep under ``FIXED_SHARE`` of the tokens.
+    """
+    words = lines.select("leaf", "shape", "n", F.posexplode(F.split("line", " ")).alias("pos", "token"))
+    tokens = words.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("seen"))
+    positions = tokens.groupBy("leaf", "pos").agg(F.sum("seen").alias("all"))
+    typical = tokens.join(positions, ["leaf", "pos"]).select("leaf", "pos", "token", (2 * F.col("seen") > F.col("all")).alias("most"), (F.col("seen") >= min_documents).alias("many"))
+    kept = words.join(typical, ["leaf", "pos", "token"]).groupBy("leaf", "shape").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        *[F.struct(F.count_if(rule).alias("fixed"), F.bit_xor(F.when(F.col(rule), F.xxhash64("pos", "token"))).alias("digest")).alias(rule) for rule in ("most", "many")],
+    )
+    found = kept.select("leaf", "shape", "tokens", F.explode(F.array("most", "many")).alias("t")).where(F.col("t.fixed") >= FIXED_SHARE * F.col("tokens"))
+    return found.select("leaf", "shape", F.xxhash64("leaf", "t.digest").alias("template")).distinct()
+
+
+def recurring_shapes(documents: DataFrame, key: str, text: str, index: DataFrame, depth: int, min_documents: int, min_tokens: int) -> DataFrame:
     """Digests of the line shapes that recur in at least ``min_documents`` unrelated documents.
 
-    ``parsed`` is what ``parse_lines`` returns, ``index`` the same with each
-    document's origin and without the lines themselves. Lines in one leaf share a template: a position keeps its token
-    where most of the leaf's lines agree, and becomes a wildcard elsewhere. A
-    line recurs as itself or through its leaf's template.
+    ``index`` is what ``parse_lines`` returns, without the lines. A line recurs as
+    itself or through a template of its leaf in the tree. Only documents with a line in
+    a leaf that has enough of them are parsed again for their words.
 
     Copies of one document repeat every line of it, which makes none of them
     boilerplate. So all copies count as one origin, however many there are.
     Returns (shape), each once.
     """
-
-    def unrelated(by: str, rows: DataFrame) -> DataFrame:
-        return rows.select(by, "origin").distinct().groupBy(by).agg(F.count(F.lit(1)).alias("origins")).where(F.col("origins") >= min_documents).select(by)
-
-    counted = saved(index.select("leaf", "shape", "origin").distinct())
-    same = saved(unrelated("shape", counted))
-    varied = saved(counted.join(same, "shape", "left_anti"))
-    busy = saved(unrelated("leaf", varied))
-    distinct = saved(parsed.join(busy, "leaf", "left_semi").join(same, "shape", "left_anti").groupBy("leaf", "shape").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line")))
-    words = distinct.select("leaf", "shape", "n", F.posexplode(F.split("line", " ")).alias("pos", "token"))
-    position = words.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("n")).groupBy("leaf", "pos").agg(
-        F.max_by("token", F.struct("n", "token")).alias("fixed"), F.max("n").alias("top"), F.sum("n").alias("all")
-    )
-    fixed = position.where(F.col("top") * 2 > F.col("all")).select("leaf", "pos", "fixed")
-    templates = position.groupBy("leaf").agg(F.count_if(F.col("top") * 2 > F.col("all")).alias("fixed_tokens"), F.count(F.lit(1)).alias("tokens"))
-    agreeing = words.join(fixed, ["leaf", "pos"]).where(F.col("token") == F.col("fixed")).groupBy("leaf", "shape").agg(F.count(F.lit(1)).alias("agree"))
-    members = agreeing.join(templates, "leaf").where((F.col("agree") == F.col("fixed_tokens")) & (F.col("fixed_tokens") >= FIXED_SHARE * F.col("tokens"))).select("leaf", "shape")
-    general = varied.join(members, ["leaf", "shape"], "left_semi")
-    through_template = general.join(unrelated("leaf", general), "leaf", "left_semi").select("shape")
-    return same.unionByName(through_template).distinct()
+    origins = document_origins(documents, key, text).withColumnRenamed("_key", "_id")
+    known = index.join(origins, F.col("_key").eqNullSafe(F.col("_id"))).select("_key", "leaf", "shape", "origin")
+    same = saved(unrelated(known, "shape", min_documents))
+    varied = saved(known.join(same, "shape", "left_anti"))
+    busy = saved(unrelated(varied, "leaf", min_documents))
+    busy_lines = varied.join(busy, "leaf", "left_semi")
+    texts = documents.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    there = texts.join(busy_lines.select("_key").distinct(), F.col("_id").eqNullSafe(F.col("_key")), "left_semi")
+    wanted = busy_lines.groupBy("leaf", "shape").agg(F.count(F.lit(1)).alias("n"))
+    lines = parse_lines(there, "_id", "_text", depth, min_tokens).join(wanted, ["leaf", "shape"]).groupBy("leaf", "shape", "n").agg(F.min("line").alias("line"))
+    general = busy_lines.join(line_templates(saved(lines), min_documents), ["leaf", "shape"]).select("shape", "origin", "template")
+    general = saved(general)
+    return same.unionByName(general.join(unrelated(general, "template", min_documents), "template", "left_semi").select("shape")).distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 3, min_documents: int = 10, min_tokens: int = 2) -> DataFrame:
@@ -111,11 +128,8 @@ def drop_recurring_lines(documents: DataFrame, key: str = "doc_id", text: str =
     Lines under ``min_tokens`` tokens are never removed. Rows that share a key
     are cleaned alike.
     """
-    parsed = parse_lines(documents, key, text, depth, min_tokens)
-    index = saved(parsed.drop("line"))
-    origins = document_origins(documents, key, text).withColumnRenamed("_key", "_id")
-    known = index.join(origins, F.col("_key").eqNullSafe(F.col("_id"))).select("leaf", "shape", "origin")
-    recurring = saved(recurring_shapes(known, parsed, min_documents))
+    index = saved(parse_lines(documents, key, text, depth, min_tokens).drop("line"))
+    recurring = saved(recurring_shapes(documents, key, text, index, depth, min_documents, min_tokens))
     hits = index.join(recurring, "shape", "left_semi").groupBy("_key").agg(F.collect_set("shape").alias("_drop"))
     # Packing each row keeps its columns apart from the helper columns, whatever their names.
     rows = documents.select(F.struct(*documents.columns).alias("_row"), F.col(key).alias("_id")).join(hits, F.col("_id").eqNullSafe(F.col("_key")), "left")

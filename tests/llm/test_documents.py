@@ -157,3 +157,21 @@ def test_mixture_meets_the_targets(spark):
     assert len(got) == 122 and total["de"] == pytest.approx(total["en"], rel=0.02) and min(r.copies for r in got) >= 1
     with pytest.raises(ValueError):
         mix_to_targets(docs, a, {"en": 0.5, "fr": 0.5})
+
+
+def test_a_notice_goes_from_documents_with_little_text_of_their_own(spark):
+    rnd = random.Random(11)
+    notice = "\n".join(prose(rnd, 1) for _ in range(5))
+    bodies = [prose(rnd, 8) for _ in range(200)]
+    original = [prose(rnd, 1) for _ in range(12)]
+    edited = ["\n".join([*original[: i % 12], prose(rnd, 1), *original[i % 12 + 1 :]]) for i in range(60)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, [*(f"{b}\n{notice}" for b in bodies), *edited])).collect()}
+    assert [got[i] for i in range(260)] == [*bodies, *edited]
+
+
+def test_two_templates_that_open_alike_both_go(spark):
+    rnd = random.Random(12)
+    forms = ["Sent to the archive by {} for all readers", "Sent to the printer with {} in two colours"]
+    texts = [f"{prose(rnd, 1)}\n{forms[i % 2].format(name)}\n{prose(rnd, 2)}" for i, name in enumerate(WORDS[:80])]
+    got = [r.text for r in drop_recurring_lines(table(spark, texts)).collect()]
+    assert not any("Sent to" in t for t in got) and all(t.count("\n") == 1 for t in got)
