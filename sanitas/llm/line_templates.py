@@ -22,8 +22,8 @@ SKETCH = 64
 
 def line_shapes(text: Column) -> Column:
     """The lines of a text with variable tokens generalised and white space evened out."""
-    general = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE_TOKEN, WILDCARD)).otherwise(text)
-    return F.transform(F.split(F.regexp_replace(general, r"[^\S\n ]+| {2,}", " "), "\n"), F.trim)
+    even = F.split(F.regexp_replace(text, r"[^\S\n ]+| {2,}", " "), "\n")
+    return F.transform(even, lambda x: F.trim(F.when(x.rlike("[0-9]"), F.regexp_replace(x, VARIABLE_TOKEN, WILDCARD)).otherwise(x)))
 
 
 def document_origins(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -36,11 +36,12 @@ def document_origins(documents: DataFrame, key: str, text: str) -> DataFrame:
     notice in common, even a long one, leaves most of a text unexplained,
     however many documents have it. Returns (_key, origin).
     """
-    cut = documents.select(F.col(key).alias("_key"), F.array_remove(F.split(F.col(text), PIECE_END), "").alias("_pieces"))
-    long = F.filter("_pieces", lambda x: F.length(x) >= PIECE_LENGTH)
-    digests = F.transform(F.when(F.size(long) > 0, long).otherwise(F.col("_pieces")), lambda x: F.xxhash64(x))
-    sketch = F.slice(F.sort_array(F.array_distinct(digests)), 1, SKETCH)
-    sketches = saved(cut.select("_key", sketch.alias("sketch")).where(F.size("sketch") > 0).withColumn("print", F.xxhash64("sketch")))
+    # Digests of long pieces are below zero, so they come first.
+    digest = lambda x: F.when(F.length(x) < PIECE_LENGTH, F.xxhash64(x).bitwiseAND(2**63 - 1)).otherwise(F.xxhash64(x).bitwiseOR(-(2**63)))
+    lowest = F.slice(F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.col(text), PIECE_END), ""), digest))), 1, SKETCH)
+    found = saved(documents.select(F.col(key).alias("_key"), lowest.alias("lowest")).where(F.size("lowest") > 0))
+    sketch = F.when(F.get("lowest", F.lit(0)) < 0, F.filter("lowest", lambda x: x < 0)).otherwise(F.col("lowest"))
+    sketches = found.select("_key", sketch.alias("sketch"), F.xxhash64("lowest").alias("print"))
     pieces = saved(sketches.groupBy("print").agg(F.first("sketch").alias("sketch")).select("print", F.size("sketch").alias("size"), F.explode("sketch").alias("piece")))
     first = pieces.groupBy("piece").agg(F.min("print").alias("first"), F.max("print").alias("last")).where("first < last").select("piece", "first")
     # How many pieces lead from one document to another.
