@@ -30,7 +30,7 @@ def fit_domains(labelled: DataFrame, domain: str, key: str = "doc_id", text: str
     rows = labelled_sample(labelled.where(F.col(domain).isNotNull()), key, max_rows).select(F.col(domain).alias("d"), F.col(text).alias("t")).collect()
     names = sorted({r.d for r in rows})
     if not names:
-        raise ValueError("no labelled rows to learn domains from")
+        return [], np.empty((0, 2**BITS), np.float32), 1.0
     counts = np.stack([np.bincount(ngram_buckets(" ".join(r.t or "" for r in rows if r.d == d), GRAM, BITS), minlength=2**BITS) for d in names]) + 0.1
     table = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
     truth = np.array([names.index(r.d) for r in rows])
@@ -64,6 +64,10 @@ def domain_posteriors(text: Column, table: np.ndarray, scale: float) -> Column:
     return posteriors(text)
 
 
+def _tokens(text: str) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
+
+
 def _rate(posterior: Column, steps: list[list[float]]) -> Column:
     """A document's rate after the given gradient steps, each projected onto rates of 0 or more."""
     if not steps:
@@ -109,7 +113,8 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str,
     Domains are learnt from ``labelled`` and predicted for every document from
     its text alone, as probabilities. ``targets`` has each domain's share of the
     mixture's tokens; a learnt domain that it doesn't name gets none, and a
-    named one that wasn't learnt is an error.
+    named one that wasn't learnt is an error. Without any labelled rows nothing tells
+    the domains apart: every document then enters once, with no posteriors.
 
     Adds tokens, posteriors (by domain name), rate, and copies: the rate rounded
     up or down by a hash of the key, so that totals hold on average. Columns
@@ -117,10 +122,14 @@ def mix_to_targets(documents: DataFrame, labelled: DataFrame, targets: dict[str,
     posteriors and a rate like any other. An empty table stays empty.
     """
     names, table, scale = fit_domains(labelled, domain, key, text, max_rows)
+    if not names:
+        log.warning("no labelled rows to learn domains from: the mixture stays as it is")
+        plain = documents.withColumn("tokens", _tokens(text)).withColumn("posteriors", F.lit(None).cast("map<string,double>"))
+        return plain.withColumn("rate", F.lit(1.0)).withColumn("copies", F.lit(1))
     if missing := set(targets) - set(names):
         raise ValueError(f"no labelled documents for the domains {sorted(missing)}")
     shares = np.array([targets.get(n, 0.0) for n in names])
-    tokens = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
+    tokens = _tokens(text)
     posterior = domain_posteriors(F.col(text), table, scale)
     steps = fit_rates(saved(documents.select(tokens.alias("tokens"), posterior.alias("posterior"))), shares / shares.sum(), budget)
     luck = F.pmod(F.xxhash64(F.lit("copies"), F.col(key)), F.lit(1_000_000)) / 1_000_000

@@ -157,6 +157,10 @@ def test_mixture_meets_the_targets(spark):
     assert len(got) == 122 and total["de"] == pytest.approx(total["en"], rel=0.02) and min(r.copies for r in got) >= 1
     with pytest.raises(ValueError):
         mix_to_targets(docs, a, {"en": 0.5, "fr": 0.5})
+    for labelled in (a.limit(0), a.withColumn("lang", F.lit(None).cast("string"))):
+        unmixed = mix_to_targets(docs, labelled, {"en": 1.0})
+        assert unmixed.schema.simpleString() == mix_to_targets(docs, a, {"en": 1.0}).schema.simpleString()
+        assert {(r.rate, r.copies) for r in unmixed.collect()} == {(1.0, 1)}
 
 
 def test_a_notice_goes_from_documents_with_little_text_of_their_own(spark):
