@@ -125,6 +125,10 @@ def k_nearest(
         cand = radius_join(pending, right, r, left_lat, left_lon, right_lat, right_lon, on=on, distance_col=distance_col)
         ranked = cand.withColumn(rank_col, F.row_number().over(order)).where(F.col(rank_col) <= k)
         ranked = ranked.select(*left_key, right_id, distance_col, rank_col)
+        if len(radii) > 1:
+            # Used by this round's result and by the next round, and by every
+            # batch of a stream that looks its answers up.
+            ranked = materialize(ranked)
         if last:
             found.append(ranked)
             break

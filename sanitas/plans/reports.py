@@ -55,6 +55,11 @@ def hospital_occupancy(hospitais: DataFrame, pacientes: DataFrame) -> DataFrame:
     load = pacientes.where(F.col("hospital_alocado_id").isNotNull()).groupBy(F.col("hospital_alocado_id").alias("codigo")).agg(
         F.count(F.lit(1)).alias("leitos_ocupados")
     )
+    return occupancy_of_counts(hospitais, load)
+
+
+def occupancy_of_counts(hospitais: DataFrame, load: DataFrame) -> DataFrame:
+    """As :func:`hospital_occupancy`, from the allocated patients per hospital (codigo, leitos_ocupados)."""
     h = hospitais.select("codigo", "nome", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.coalesce("leitos_totais", F.lit(0)).alias("leitos_totais"))
     out = h.join(load, "codigo", "left").withColumn("leitos_ocupados", F.coalesce("leitos_ocupados", F.lit(0)).cast("long"))
     rate = F.when(F.col("leitos_totais") > 0, F.col("leitos_ocupados") / F.col("leitos_totais")).otherwise(F.lit(0.0))

@@ -1,31 +1,33 @@
 """Hospital occupancy kept current while patient files stream in.
 
-The patient stream (``sanitas.streaming.patients``) commits a new stored
-patients table after every micro-batch. Right after that commit the per-hospital
-counts are recomputed from it and stored as the ``ocupacao`` table, so a
-re-sent patient, whose stored row now points at a new hospital, leaves the old
-hospital's count and joins the new one's.
-
-The recount is a grouped count with map-side partial aggregation over the one
-stored column ``hospital_alocado_id``; its shuffle carries one row per hospital
-per task. A delta update would need a full outer join of the old and the new
-patient versions, which shuffles every patient row, so it would cost more than
-the recount. The hospitals table is small and joined by key.
-
-Restarts: the occupancy table is written inside the same batch as the patients
-version it was counted from, so a replayed batch rewrites both, and the
-checkpoint resumes after the last committed batch.
+The patient stream (``sanitas.streaming.patients``) tells after every
+micro-batch which patients are stored anew, and at which hospital each was before. A
+re-sent patient thus leaves the old hospital's count and joins the new one's. A
+batch reads its own changes and the counts after the batch before it, a row for
+each hospital, and never the patients.
+
+Restarts: the counts after each batch lie in a folder of their own,
+``<store>/_ocupacao/lote=<batch id>``. A batch that Spark repeats starts from the
+counts before it and overwrites its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sanitas.plans import reports
 from sanitas.plans.store import read_stored, write_stored
-from sanitas.streaming.patients import start_patient_stream
+from sanitas.streaming.patients import finish, start_patient_stream
 
-OCCUPANCY_TABLE = "ocupacao"
+COUNTS, OCCUPANCY_TABLE = "_ocupacao", "ocupacao"
+
+
+def count_moves(changes: DataFrame) -> DataFrame:
+    """How many patients each hospital has more than before the changes: (codigo, leitos_ocupados)."""
+    came = changes.select(F.col("hospital_alocado_id").alias("codigo"), F.lit(1).alias("n"))
+    left = changes.select(F.col("hospital_anterior").alias("codigo"), F.lit(-1).alias("n"))
+    return came.unionByName(left).where("codigo is not null").groupBy("codigo").agg(F.sum("n").alias("leitos_ocupados"))
 
 
 def stream_hospital_occupancy(
@@ -40,11 +42,14 @@ def stream_hospital_occupancy(
     """Run the patient stream over every file available now, updating the
     occupancy table after each batch, and return the occupancy table."""
 
-    def update_occupancy(pacientes: DataFrame, batch_id: int) -> None:
-        write_stored(reports.hospital_occupancy(hospitais, pacientes), store, OCCUPANCY_TABLE)
+    def update_occupancy(changes: DataFrame, batch_id: int) -> None:
+        counts = count_moves(changes)
+        folder = f"{store.rstrip('/')}/{COUNTS}"
+        if batch_id > 0:
+            counts = counts.unionByName(spark.read.schema(counts.schema).parquet(f"{folder}/lote={batch_id - 1}"))
+        counts.groupBy("codigo").agg(F.sum("leitos_ocupados").alias("leitos_ocupados")).write.mode("overwrite").parquet(f"{folder}/lote={batch_id}")
+        occupied = spark.read.schema(counts.schema).parquet(f"{folder}/lote={batch_id}")
+        write_stored(reports.occupancy_of_counts(hospitais, occupied), store, OCCUPANCY_TABLE)
 
-    query = start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint, after_batch=update_occupancy)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint, after_batch=update_occupancy))
     return read_stored(spark, store, OCCUPANCY_TABLE)

@@ -1,49 +1,105 @@
-"""Incremental patient load: patient files as a stream, batch by batch.
-
-Each micro-batch of newly arrived files is cleaned and checked against the
-stored municipalities and catalog, and every passing row is allocated to its
-nearest hospital. The rows are then appended to a per-batch history folder
-(``<store>/_pacientes_lotes/lote=<batch id>``), which is the state carried
-between batches. The stored patients table is re-derived from that history
-with the same latest-arrival rules the batch load uses (one row per id, then
-one per CPF) and written as a new committed version, together with the
-quarantine of rejected rows.
-
-Why this is exact and restart-safe: cleaning and allocation depend only on a
-row and the reference tables, so doing them once per batch gives the same rows
-as the batch load; the key rules run over all rows seen so far, so the stored
-table always equals the batch load over the files read. A replayed batch (after
-a crash, Spark re-runs the last uncommitted batch with the same id and files)
-overwrites its own history folder instead of adding to it, so nothing is
-counted twice, and the checkpoint makes a restart resume after the last
-committed batch.
-
-Cost: the row-wise cleaning and the allocation, the heavy part, touch each
-row once. The key rules shuffle the cleaned history (a few narrow columns)
-once per batch; that is the price of exactness under two independent keys.
+"""Incremental patient load: patient files as a stream, with state for each key.
+
+Each micro-batch of newly arrived rows is cleaned, checked and allocated once.
+Two stateful steps then apply the batch load's key rules. The first keeps the
+latest record of each patient id, the second the latest patient of each CPF. An id
+that moves to another CPF leaves the old one, and whoever comes next there takes its
+place. Spark keeps the state by key, so a batch reads and writes only the ids
+and CPFs that occur in it, however many patients there are.
+
+What comes out are changes: for each CPF concerned, the patient now stored under
+it. They are appended to ``<store>/_pacientes_mudancas/lote=<batch id>``;
+:func:`publish_patients` makes the stored table of them, together with its rejected rows.
+
+Restarts: the checkpoint holds the state and the files read so far. A batch that
+Spark repeats after a crash starts from the state before it and overwrites its own
+changes, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from sanitas.operators import allocation, entities
+from sanitas.operators.dedupe import ARRIVAL_ORDER, latest_per_key
 from sanitas.operators.entities import EntityLoad
 from sanitas.plans.store import read_stored, write_stored
 
-HISTORY = "_pacientes_lotes"
+CHANGES, READ_ROWS = "_pacientes_mudancas", "_pacientes_lidos"
 STORED_COLUMNS = [*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id"]
+RECORD = [*STORED_COLUMNS, *ARRIVAL_ORDER]
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _history_path(store: str) -> str:
-    return f"{store.rstrip('/')}/{HISTORY}"
+def _arrival(record: Row) -> tuple:
+    return tuple((record[c] is not None, record[c]) for c in ARRIVAL_ORDER)
 
 
-def _load(history: DataFrame) -> EntityLoad:
-    return EntityLoad("pacientes", history, ["codigo"], extra_keys=[["cpf"]])
+class LatestOfId(StatefulProcessor):
+    """Passes on the records that are the latest of their id. If the id had another CPF
+    before, a row with ``saiu`` tells that one first."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", "cpf string, recebido_em long, arquivo string, linha long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        newest = max(rows, key=_arrival)
+        before = Row("cpf", *ARRIVAL_ORDER)(*self.latest.get()) if self.latest.exists() else None
+        if before is None or _arrival(before) < _arrival(newest):
+            self.latest.update((newest.cpf, *(newest[c] for c in ARRIVAL_ORDER)))
+            if before is not None and before.cpf != newest.cpf:
+                yield Row(**dict.fromkeys(RECORD) | {"codigo": key[0], "cpf": before.cpf}, saiu=True)
+            yield Row(**{c: newest[c] for c in RECORD}, saiu=False)
+
+
+class LatestOfCpf(StatefulProcessor):
+    """Keeps the latest record of every id under a CPF, and tells when another one is the latest of all.
+
+    ``hospital_anterior`` is the hospital of the record that was stored before. A
+    CPF that nobody has any more gives a row without ``codigo``.
+    """
+
+    def __init__(self, record: str) -> None:
+        self.record = record
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.records = handle.getMapState("records", "codigo string", self.record)
+        self.stored = handle.getValueState("stored", self.record)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        as_record = Row(*RECORD)
+        before = as_record(*self.stored.get()) if self.stored.exists() else None
+        rivals, replaced = [before] if before else [], False
+        for row in rows:
+            replaced |= before is not None and row.codigo == before.codigo
+            if row.saiu:
+                self.records.removeKey((row.codigo,))
+            else:
+                rivals.append(as_record(*(row[c] for c in RECORD)))
+                self.records.updateValue((row.codigo,), tuple(rivals[-1]))
+        if replaced:
+            rivals = [as_record(*values) for values in self.records.values()]
+        now = max(rivals, key=_arrival, default=None)
+        if now is None:
+            self.stored.clear()
+        else:
+            self.stored.update(tuple(now))
+        if now != before:
+            now = now or Row(**dict.fromkeys(RECORD) | {"cpf": key[0]})
+            yield Row(**now.asDict(), hospital_anterior=before.hospital_alocado_id if before else None)
+
+
+def patient_changes(placed: DataFrame) -> DataFrame:
+    """The changes that a stream of cleaned and allocated patient rows makes to the stored patients."""
+    placed = placed.withColumn("recebido_em", F.unix_micros("recebido_em"))
+    record = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in (placed.schema[c] for c in RECORD))
+    of_ids = placed.select(*RECORD).groupBy("codigo").transformWithState(LatestOfId(), f"{record}, saiu boolean", "Append", "None")
+    return of_ids.groupBy("cpf").transformWithState(LatestOfCpf(record), f"{record}, hospital_anterior string", "Append", "None")
 
 
 def start_patient_stream(
@@ -55,35 +111,58 @@ def start_patient_stream(
     checkpoint: str,
     available_now: bool = True,
     after_batch: Callable[[DataFrame, int], None] | None = None,
-) -> StreamingQuery:
+    partitions: int | None = None,
+) -> list[StreamingQuery]:
     """Start the incremental load of the streaming raw patient rows ``source``.
 
     ``municipios``, ``catalog`` and ``hospitais`` are the stored reference
-    tables (read once, static). With ``available_now`` the query reads every
-    file present and stops; otherwise it keeps watching for new files.
-    ``after_batch`` is called with the newly committed patients table and the
-    batch id, for tables kept current from it.
+    tables (read once, static). With ``available_now`` the queries read every
+    file present and stop; otherwise they keep watching for new files.
+    ``after_batch`` is called with each batch's changes and its id, for tables kept
+    current from them. ``partitions`` is how many the state is kept in, for the
+    checkpoint's whole life (by default, as many as there are cores).
+
+    Returns two queries: one carries the state, the other notes every row read, for the rejects.
     """
     spark = source.sparkSession
+    typed = entities.type_patients(source, municipios, catalog)
+    placed = allocation.allocate_patients_nearest(typed.where("_motivo is null"), hospitais, municipios)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = entities.type_patients(batch, municipios, catalog)
-        passing = typed.where(typed["_motivo"].isNull())
-        placed = allocation.allocate_patients_nearest(passing, hospitais, municipios).select("arquivo", "linha", "hospital_alocado_id")
-        # Exact repeats of a raw row are separate rows here, as in the batch
-        # load; the allocation of a row is looked up by its provenance.
-        placed_keys = placed.dropDuplicates(["arquivo", "linha"])
-        rows = typed.join(placed_keys, ["arquivo", "linha"], "left")
-        rows.write.mode("overwrite").parquet(f"{_history_path(store)}/lote={batch_id}")
-        load = _load(spark.read.parquet(_history_path(store)).drop("lote"))
-        write_stored(load.stored_full.select(*STORED_COLUMNS), store, "pacientes")
-        write_stored(load.rejected, store, "pacientes_rejeitados")
+    def keep_changes(changes: DataFrame, batch_id: int) -> None:
+        path = f"{store.rstrip('/')}/{CHANGES}/lote={batch_id}"
+        changes.write.mode("overwrite").parquet(path)
         if after_batch is not None:
-            after_batch(read_stored(spark, store, "pacientes"), batch_id)
+            after_batch(spark.read.schema(changes.schema).parquet(path), batch_id)
+
+    changes = patient_changes(placed).writeStream.foreachBatch(keep_changes).option("checkpointLocation", f"{checkpoint}/estado")
+    noted = typed.select("arquivo", "linha", "_motivo").writeStream.format("parquet").option("path", f"{store.rstrip('/')}/{READ_ROWS}").option("checkpointLocation", f"{checkpoint}/lidos")
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    # A query takes these settings over when it starts.
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB, "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return [writer.trigger(**trigger).start() for writer in (changes, noted)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def publish_patients(spark: SparkSession, store: str) -> DataFrame:
+    """Make the stored patients table of all changes so far, with its rejected rows, and return it."""
+    changes = spark.read.parquet(f"{store.rstrip('/')}/{CHANGES}")
+    current = latest_per_key(changes, ["cpf"], ["lote"]).where("codigo is not null")
+    write_stored(current.select(*STORED_COLUMNS), store, "pacientes")
+    load = EntityLoad("pacientes", spark.read.parquet(f"{store.rstrip('/')}/{READ_ROWS}"), ["codigo"], _stored=current)
+    write_stored(load.rejected, store, "pacientes_rejeitados")
+    return read_stored(spark, store, "pacientes")
 
-    writer = source.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait for queries that read what is there and stop; raise what went wrong in one."""
+    for query in queries:
+        query.awaitTermination()
 
 
 def load_patients_incremental(
@@ -97,8 +176,5 @@ def load_patients_incremental(
 ) -> DataFrame:
     """Run the incremental load over every file available now and return the
     stored patients table."""
-    query = start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_stored(spark, store, "pacientes")
+    finish(start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint))
+    return publish_patients(spark, store)
