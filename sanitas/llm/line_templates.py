@@ -39,7 +39,8 @@ def document_origins(documents: DataFrame, key: str, text: str) -> DataFrame:
     # Digests of long pieces are below zero, so they come first.
     digest = lambda x: F.when(F.length(x) < PIECE_LENGTH, F.xxhash64(x).bitwiseAND(2**63 - 1)).otherwise(F.xxhash64(x).bitwiseOR(-(2**63)))
     lowest = F.slice(F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(F.col(text), PIECE_END), ""), digest))), 1, SKETCH)
-    found = saved(documents.select(F.col(key).alias("_key"), lowest.alias("lowest")).where(F.size("lowest") > 0))
+    # Only the table as written is filtered: before that, the digests would be computed once more for the filter.
+    found = saved(documents.select(F.col(key).alias("_key"), lowest.alias("lowest"))).where(F.size("lowest") > 0)
     sketch = F.when(F.get("lowest", F.lit(0)) < 0, F.filter("lowest", lambda x: x < 0)).otherwise(F.col("lowest"))
     sketches = found.select("_key", sketch.alias("sketch"), F.xxhash64("lowest").alias("print"))
     pieces = saved(sketches.groupBy("print").agg(F.first("sketch").alias("sketch")).select("print", F.size("sketch").alias("size"), F.explode("sketch").alias("piece")))
@@ -62,7 +63,8 @@ def parse_lines(documents: DataFrame, key: str, text: str, depth: int, min_token
     shapes = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), line_shapes(F.col(text)).alias("_lines"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return (
-        shapes.select("_key", F.explode(F.array_distinct("_lines")).alias("line"))
+        # The outer form spares a filter on the array's size, for which the lines would be parsed twice.
+        shapes.select("_key", F.explode_outer(F.array_distinct("_lines")).alias("line"))
         .where((tokens >= min_tokens) & (F.col("line") != ""))
         .select("_key", F.xxhash64(tokens, F.substring_index("line", " ", depth)).alias("leaf"), F.xxhash64("line").alias("shape"), "line")
     )

@@ -22,7 +22,7 @@ def count_words(documents: DataFrame, text: str = "text", min_length: int = 5, m
     Words are runs of Latin letters with A-Z in lower case. Shorter and rarer
     ones than asked for are left out; a null text has none.
     """
-    runs = documents.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(f"({LETTERS})"))).alias("run"))
+    runs = documents.select(F.explode_outer(F.regexp_extract_all(F.col(text), F.lit(f"({LETTERS})"))).alias("run"))
     # Letters change their case after the first count, once for each spelling.
     spelt = runs.where(F.length("run") >= min_length).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
     words = spelt.groupBy(F.translate("run", ascii_uppercase, ascii_lowercase).alias("word")).agg(F.sum("n").alias("n"))
