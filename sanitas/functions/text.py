@@ -121,7 +121,7 @@ def decode_array(c: Column | str, braced_only: bool = False) -> Column:
     Items are trimmed and blank ones dropped; null gives [].
     """
     text = F.coalesce(col_of(c), F.lit(""))
-    items = F.split(F.replace(F.regexp_replace(text, r"^[{}]+|[{}]+$", ""), F.lit('"')), ",")
+    items = F.split(F.replace(F.regexp_replace(text, r"^[{}]+|[{}]+\z", ""), F.lit('"')), ",")
     if braced_only:
         items = F.when(text.startswith("{") & text.endswith("}"), items).otherwise(F.array(text))
     return F.filter(F.transform(items, utrim), lambda item: item != "")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sanitas.functions.geo import haversine_km
 from sanitas.functions.icd import ALL_SPECIALTIES, GENERAL, classify
 from sanitas.functions.text import fold_full, fold_list, fold_loader, utrim
-from sanitas.operators.spatial import DISTANCE_DECIMALS, k_nearest, radius_join
+from sanitas.operators.spatial import DISTANCE_DECIMALS, candidates_in_crowds, k_nearest, radius_join
 from sanitas.session import materialize, saved
 
 FOLDED_SPECIALTIES = sorted({s.lower().translate(str.maketrans("ãáàâéêíîóôõúûç", "aaaaeeiiooouuc")) for s in ALL_SPECIALTIES})
@@ -227,6 +227,12 @@ def allocate_doctors_tiered(medicos: DataFrame, hospitais: DataFrame, municipios
     folded). Per doctor the first ``k`` by tier, distance, hospital id are kept;
     a doctor without candidates gets no row.
     """
+    return ranked_doctor_links(medicos, hospitais, municipios, km, k).where("ordem is not null").select("medico_id", "hospital_id")
+
+
+def ranked_doctor_links(medicos: DataFrame, hospitais: DataFrame, municipios: DataFrame, km: float = 30.0, k: int = 3) -> DataFrame:
+    """As :func:`allocate_doctors_tiered`, with the place of each hospital in the doctor's list
+    (``ordem``, from 1). An eligible doctor without candidates has a row of nulls."""
     ed = eligible_doctors(medicos, municipios).select(
         F.col("codigo").alias("medico_id"),
         F.col("municipio_id").alias("_dm"),
@@ -246,8 +252,7 @@ def allocate_doctors_tiered(medicos: DataFrame, hospitais: DataFrame, municipios
     tier = F.when(same & listed, 1).when(same, 2).when(listed, 3).otherwise(4)
     cand = cand.withColumn("_tier", tier)
     top = _top_k(cand, ["_dm", "_s"], [F.col("_tier"), F.round("distance_km", DISTANCE_DECIMALS), F.col("hospital_id")], k)
-    links = ed.select("medico_id", "_dm", "_s").join(top.select("_dm", "_s", "hospital_id"), ["_dm", "_s"])
-    return links.select("medico_id", "hospital_id")
+    return ed.join(top.select("_dm", "_s", "hospital_id", F.col("_rank").alias("ordem")), ["_dm", "_s"], "left").select("medico_id", "hospital_id", "ordem")
 
 
 def doctor_allocation_stats(links: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -420,15 +425,14 @@ def allocate_doctors_local(medicos: DataFrame, hospitais: DataFrame, km: float =
         F.col("longitude").alias("_hlon"),
     ).where(F.col("_uf").isNotNull() & F.col("_m").isNotNull())
     dd = d.where(F.col("_uf").isNotNull() & F.col("_m").isNotNull())
-    exact = k_nearest(
-        dd.where(F.col("_esp").isNotNull()), h, k, ["medico_id"], "_h", "_dlat", "_dlon", "_hlat", "_hlon",
-        on=["_uf", "_m", "_esp"], max_km=km,
-    )
-    rest = dd.join(exact.select("medico_id").distinct(), "medico_id", "left_anti")
-    anyspec = k_nearest(
-        rest, h.drop("_esp"), k, ["medico_id"], "_h", "_dlat", "_dlon", "_hlat", "_hlon", on=["_uf", "_m"], max_km=km
-    )
-    found = exact.unionByName(anyspec)
+
+    def nearest(doctors: DataFrame, hospitals: DataFrame, on: list[str]) -> DataFrame:
+        pairs = candidates_in_crowds(doctors, hospitals, k, "_h", "_dlat", "_dlon", "_hlat", "_hlon", max_km=km, on=on)
+        return _top_k(pairs, ["medico_id"], [F.round("distance_km", DISTANCE_DECIMALS), F.col("_h")], k, "rank").select("medico_id", "_h", "rank")
+
+    exact = saved(nearest(dd.where(F.col("_esp").isNotNull()), h, ["_uf", "_m", "_esp"]))
+    rest = dd.join(exact.select("medico_id").distinct(), "medico_id", "left_anti").drop("_esp")
+    found = exact.unionByName(nearest(rest, h.drop("_esp"), ["_uf", "_m"]))
     lists = found.groupBy("medico_id").agg(F.sort_array(F.collect_list(F.struct("rank", "_h"))).alias("_l"))
     out = d.select("medico_id").join(lists, "medico_id", "left")
     return out.select("medico_id", F.coalesce(F.transform("_l", lambda x: x["_h"]), F.array().cast("array<string>")).alias("hospitais"))

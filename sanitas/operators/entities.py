@@ -49,6 +49,8 @@ STORED_COLUMNS = {
     "medicos": ["codigo", "nome_completo", "especialidade", "municipio_id"],
     "pacientes": ["codigo", "cpf", "nome_completo", "genero", "cod_municipio", "bairro", "convenio", "cid_10"],
 }
+#: Why a row can't be stored, in the order in which reasons are looked for.
+REASONS = ("nao_codigo", "chave_invalida", "sem_cpf", "municipio_desconhecido", "sem_localizacao", "regra")
 KEYS = {
     "estados": ["codigo_uf"],
     "municipios": ["codigo_ibge"],

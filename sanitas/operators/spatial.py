@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanitas.session import materialize
@@ -139,3 +139,48 @@ def k_nearest(
     for part in found[1:]:
         out = out.unionByName(part)
     return out
+
+
+def candidates_in_crowds(
+    left: DataFrame,
+    right: DataFrame,
+    k: int,
+    right_id: str,
+    left_lat: str,
+    left_lon: str,
+    right_lat: str,
+    right_lon: str,
+    max_km: float,
+    on: Sequence[str] = (),
+    levels: int = 10,
+    distance_col: str = "distance_km",
+) -> DataFrame:
+    """Pairs within ``max_km`` that hold the ``k`` nearest right rows of every left row, and few others.
+
+    A grid of cubes as wide as the radius is divided ``levels`` times, each
+    cube into eight. Where a cube holds ``k`` right rows, the ``k`` nearest of a point in it are
+    no further away than its diagonal, which is less than the width of the cube
+    around it. So a left row only meets the right rows in and next to that one,
+    however many the whole city has. Where no cube is so full, it meets all in reach.
+    """
+    finest = cell_edge_km(max_km) / 2**levels
+    lhs = _located(left, left_lat, left_lon).withColumn("_c", grid_cell(left_lat, left_lon, finest))
+    rhs = _located(right, right_lat, right_lon).withColumn("_c", grid_cell(right_lat, right_lon, finest))
+
+    def cube(level: int) -> Column:
+        return F.struct(F.lit(level).alias("level"), *[F.shiftright(F.col(f"_c.{a}"), levels - level).alias(a) for a in ("cx", "cy", "cz")])
+
+    cubes = F.array(*[cube(level) for level in range(levels + 1)])
+    held = rhs.select(right_id, right_lat, right_lon, *on, F.explode(cubes).alias("_cube"))
+    full = held.groupBy(*on, "_cube").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(*on, "_cube")
+    places = lhs.select(*on, "_c").distinct()
+    smallest = places.withColumn("_cube", F.explode(cubes)).join(full, [*on, "_cube"]).groupBy(*on, "_c").agg(F.max("_cube.level").alias("_level"))
+    around = F.get(cubes, F.greatest(F.coalesce("_level", F.lit(0)) - 1, F.lit(0)))
+    # A thousandth more, as the way along the ground is longer than the diagonal.
+    diagonal = F.lit(1.001 * 3**0.5 * finest) * F.pow(F.lit(2.0), levels - F.col("_level"))
+    reach = F.least(F.coalesce(diagonal, F.lit(float(max_km))), F.lit(float(max_km)))
+    places = places.join(smallest, [*on, "_c"], "left").select(*on, "_c", around.alias("_around"), reach.alias("_reach"))
+    next_to = F.transform(neighbour_offsets(), lambda o: F.struct(F.col("_around.level").alias("level"), *[(F.col(f"_around.c{a}") + o[f"d{a}"]).alias(f"c{a}") for a in "xyz"]))
+    near = places.select(*on, "_around").distinct().withColumn("_cube", F.explode(next_to)).join(held, [*on, "_cube"]).drop("_cube")
+    pairs = lhs.join(places, [*on, "_c"]).join(near, [*on, "_around"]).withColumn(distance_col, haversine_km(left_lat, left_lon, right_lat, right_lon))
+    return pairs.where(F.col(distance_col) <= F.col("_reach")).drop("_c", "_around", "_reach")

@@ -7,15 +7,18 @@ it needs from them through :class:`~sanitas.plans.model.HealthModel`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.functions.text import decode_array
 from sanitas.operators import allocation, catalog, entities, quality, records, sites, surveillance
 from sanitas.operators.entities import EntityLoad
-from sanitas.plans import reports, store
+from sanitas.plans import etl, reports
+from sanitas.plans import store as stored
 from sanitas.plans.model import HealthModel
-from sanitas.session import saved
+from sanitas.session import checkpoint_dir, saved
 from sanitas.sources import fhir, files, hl7, manifest, uploads, workbook
 
 
@@ -30,34 +33,43 @@ def _model(spark: SparkSession, root: str, **kw) -> HealthModel:
 # ------------------------------------------------------------------ loads
 
 
-def load_states(spark: SparkSession, root: str) -> DataFrame:
+# Each load writes the stored table and, beside it, the refused rows with their
+# reason to ``store`` (by default a new one in the shared checkpoint folder),
+# logs the counts, and returns the stored table.
+
+
+def new_store(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/store-{uuid.uuid4().hex}"
+
+
+def load_states(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Stored states: typed, one row per state code."""
-    return _model(spark, root).estados_load.stored
+    return etl.load_entity(_model(spark, root), "estados", store or new_store(spark), strict)
 
 
-def load_municipalities(spark: SparkSession, root: str) -> DataFrame:
+def load_municipalities(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Stored municipalities: numeric keys, parsed points, WKT location."""
-    return _model(spark, root).municipios_load.stored
+    return etl.load_entity(_model(spark, root), "municipios", store or new_store(spark), strict)
 
 
-def load_icd_catalog(spark: SparkSession, root: str) -> DataFrame:
+def load_icd_catalog(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Stored diagnosis catalog from the code sheet, with each code's specialty."""
-    return _model(spark, root).cid10_load.stored
+    return etl.load_entity(_model(spark, root), "cid10", store or new_store(spark), strict)
 
 
-def load_hospitals(spark: SparkSession, root: str) -> DataFrame:
+def load_hospitals(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Stored hospitals: repaired ids, located municipality, specialty list, beds."""
-    return _model(spark, root).hospitais
+    return etl.load_entity(_model(spark, root), "hospitais", store or new_store(spark), strict)
 
 
-def load_doctors(spark: SparkSession, root: str) -> DataFrame:
+def load_doctors(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Stored doctors: repaired ids, cleaned names, trimmed specialty, known municipality."""
-    return _model(spark, root).medicos
+    return etl.load_entity(_model(spark, root), "medicos", store or new_store(spark), strict)
 
 
-def load_patients(spark: SparkSession, root: str) -> DataFrame:
+def load_patients(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
     """Stored patients: cleaned, unique per id and CPF, with their allocated hospital."""
-    return _model(spark, root).pacientes
+    return etl.load_entity(_model(spark, root), "pacientes", store or new_store(spark), strict)
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +104,9 @@ def patient_load_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def load_patients_all_sources(spark: SparkSession, root: str, exigir_cpf: bool = True) -> DataFrame:
+def load_patients_all_sources(spark: SparkSession, root: str, exigir_cpf: bool = True, store: str | None = None, strict: bool = False) -> DataFrame:
     """Patients from tabular files, FHIR resources and HL7 messages, cleaned together."""
-    m = _model(spark, root)
-    return m.placed(m.all_sources_load(exigir_cpf).stored_full).select(*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id", "origem")
+    return etl.load_all_sources(_model(spark, root), store or new_store(spark), exigir_cpf, strict)
 
 
 # ------------------------------------------------------------- allocation
@@ -106,9 +117,10 @@ def allocate_patients_nearest(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).pacientes.select("codigo", "hospital_alocado_id")
 
 
-def allocate_doctors_tiered(spark: SparkSession, root: str) -> DataFrame:
-    """The doctor-hospital link table by four tiers of place and specialty."""
-    return _model(spark, root).links
+def allocate_doctors_tiered(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The doctor-hospital link table by four tiers of place and specialty, written to ``store``."""
+    m = _model(spark, root)
+    return etl.write_links(m.medicos, m.hospitais, m.municipios, store or new_store(spark))
 
 
 def eligible_doctors(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +433,7 @@ def query_tables(spark: SparkSession, root: str, sql: str = INSURED_BY_STATE_SQL
     m = _model(spark, root)
     # Only tables whose name occurs in the text are built.
     tables = {name: m.table(name) for name in m.STORED_TABLES if name in sql.lower()}
-    return store.query_tables(spark, tables, sql, {"convenio": True} if args is None and sql is INSURED_BY_STATE_SQL else args)
+    return stored.query_tables(spark, tables, sql, {"convenio": True} if args is None and sql is INSURED_BY_STATE_SQL else args)
 
 
 def ingest_manifest(spark: SparkSession, folder: str, manifest_path: str) -> DataFrame:

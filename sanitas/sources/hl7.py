@@ -1,13 +1,13 @@
 """HL7 v2 files: splitting into messages and reading the patient segment.
 
-Each file is handled inside its own row with array expressions (split,
+A small file is handled inside its own row with array expressions (split,
 filter, positional explode), so no shuffle is needed and a file never waits
-for another.
+for another. A large one is read line by line, by several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanitas.functions.text import utrim
@@ -83,7 +83,32 @@ def message_header(messages: DataFrame) -> DataFrame:
     )
 
 
-def scan_hl7_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read whole HL7 files (one row per file: arquivo, conteudo)."""
-    df = spark.read.text(paths, wholetext=True)
+def scan_hl7_files(spark: SparkSession, paths: str | list[str], which: Column | None = None) -> DataFrame:
+    """Read whole HL7 files (one row per file: arquivo, conteudo), those for which ``which`` holds."""
+    df = spark.read.text(paths, wholetext=True).where(F.lit(True) if which is None else which)
     return df.select(decoded_name(F.col("_metadata.file_name")).alias("arquivo"), F.col("value").alias("conteudo"))
+
+
+def messages_from_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`split_messages`, from the lines of files: path, arquivo, linha and texto.
+
+    ``linha`` grows within a file, and its upper bits (from the 34th on) name the piece of the file
+    that one task has read. Message starts are counted within each piece; the
+    starts in all pieces before it are added from a small table of sums.
+    """
+    lines = lines.select("path", "arquivo", "linha", F.shiftright("linha", 33).alias("piece"), utrim("texto").alias("texto")).where("texto != ''")
+    start = F.col("texto").startswith("MSH").cast("int")
+    before = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = lines.groupBy("path", "piece").agg(F.sum(start).alias("starts")).select("path", "piece", F.coalesce(F.sum("starts").over(before), F.lit(0)).alias("earlier"))
+    within = F.sum(start).over(Window.partitionBy("path", "piece").orderBy("linha"))
+    numbered = lines.withColumn("within", within).join(pieces, ["path", "piece"]).withColumn("mensagem", (F.col("within") + F.col("earlier")).cast("int"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("linha", "texto"))), lambda x: x["texto"]), "\n")
+    return numbered.where("mensagem > 0").groupBy("path", "arquivo", "mensagem").agg(joined.alias("texto")).drop("path")
+
+
+def scan_hl7_messages(spark: SparkSession, paths: str | list[str], whole_bytes: int = 32 << 20) -> DataFrame:
+    """The messages of HL7 files: (arquivo, mensagem, texto). Files over ``whole_bytes`` are split between tasks."""
+    whole = scan_hl7_files(spark, paths, F.col("_metadata.file_size") <= whole_bytes)
+    large = spark.read.text(paths).where(F.col("_metadata.file_size") > whole_bytes)
+    lines = large.select(F.col("_metadata.file_path").alias("path"), decoded_name(F.col("_metadata.file_name")).alias("arquivo"), F.monotonically_increasing_id().alias("linha"), F.col("value").alias("texto"))
+    return split_messages(whole).unionByName(messages_from_lines(lines))

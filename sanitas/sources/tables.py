@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sanitas.sources.files import CSV_HEADERS
+
 RAW_TABLES = (
     "estados_raw",
     "municipios_raw",
@@ -27,6 +29,14 @@ ENTITY_TABLES = {
 }
 
 
+def empty_raw(spark: SparkSession, entity: str) -> DataFrame:
+    """The raw table of an entity for which no file came."""
+    if entity == "cid10":
+        return spark.createDataFrame([], "linha long, texto string")
+    columns = ", ".join(f"{c} string" for c in CSV_HEADERS[entity].values())
+    return spark.createDataFrame([], f"{columns}, arquivo string, linha long, recebido_em timestamp")
+
+
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """``root/name.parquet`` (a file or a folder of part files).
 

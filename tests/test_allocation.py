@@ -126,3 +126,17 @@ def test_beds_are_kept_to_and_none_stays_free_while_a_patient_waits(world):
         if not r.hospital_id and still_free:
             assert not world.ranked(r.patient_id, still_free)
     assert any(r.hospital_id for r in rows) and any(r.hospital_id is None and world.ranked(r.patient_id) for r in rows)
+
+
+def test_local_doctors_equal_a_plain_loop(spark):
+    rnd = random.Random(6)
+    person = lambda name, i: (f"{name}{i}", rnd.choice([35, None, 35, 35]), rnd.choice([1, 2]), rnd.choice(["Pediatria", "pediatria", "Geriatria", None]), -23 + rnd.uniform(0, 0.4), -46 + round(rnd.uniform(0, 0.4), 1))
+    schema = "id string, estado int, municipio long, especialidade string, latitude double, longitude double"
+    doctors, hospitals = [person("d", i) for i in range(80)], [person("h", i) for i in range(60)]
+    got = {r.medico_id: r.hospitais for r in allocation.allocate_doctors_local(spark.createDataFrame(doctors, schema), spark.createDataFrame(hospitals, schema)).collect()}
+    want = {}
+    for d in doctors:
+        close = sorted((round(far, 6), h[0], h[3]) for h in hospitals if h[1:3] == d[1:3] and d[1] and (far := km(d[4:], h[4:])) <= 30)
+        same = [x[1] for x in close if d[3] and x[2] == d[3]]
+        want[d[0]] = (same or [x[1] for x in close])[:3]
+    assert got == want and len({len(x) for x in want.values()}) > 1

@@ -1,3 +1,8 @@
+import json
+import os
+
+import pytest
+
 from sanitas.sources import fhir, hl7
 
 
@@ -31,8 +36,6 @@ def test_fhir_flatten(spark):
 
 
 def test_xml_records_survive_a_cut_off_element(spark, scratch):
-    import os
-
     from sanitas.sources import files
 
     # Made-up patient records for the test: mixed tag case, an attribute, an
@@ -77,8 +80,6 @@ def _tiny_workbook(path, first_rows, second_rows):
 
 
 def test_workbook_first_sheet_by_header(spark, scratch):
-    import os
-
     from sanitas.sources import workbook
 
     # Made-up patient rows for the test. "cpf" differs from the expected
@@ -94,8 +95,6 @@ def test_workbook_first_sheet_by_header(spark, scratch):
 
 def test_manifest_dispatches_by_extension_and_skips_what_it_cannot_read(spark, scratch):
     import json
-    import os
-
     from sanitas.sources import manifest
 
     # Made-up entity files for the test, one per format, with an upper-case extension.
@@ -134,8 +133,6 @@ def test_manifest_dispatches_by_extension_and_skips_what_it_cannot_read(spark, s
 
 
 def test_unparsable_manifest_gives_no_rows(spark, scratch):
-    import os
-
     from sanitas.sources import manifest
 
     path = os.path.join(scratch, "manifesto.json")
@@ -147,8 +144,6 @@ def test_unparsable_manifest_gives_no_rows(spark, scratch):
 
 
 def _write(folder, name, text):
-    import os
-
     with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
         fh.write(text)
 
@@ -212,3 +207,52 @@ def test_uploads_of_every_format(spark):
         ("c.xml", 1, "9", None, None, " J45 "),
     ]
     assert {r.recebido_em for r in df.collect()} == {datetime(2025, 1, 2)}
+
+
+def test_large_hl7_files_are_split_like_small_ones(spark, scratch):
+    from sanitas.sources import hl7
+
+    # Made-up messages with mixed line ends, a preamble and blank lines.
+    message = lambda i: f"MSH|^~\\&|{i}\r\nPID|1||p{i}\n\n  PV1|x MSH| \r"
+    for name, count in (("a b.hl7", 400), ("c.hl7", 3), ("none.hl7", 0)):
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.write("preamble\n" + "".join(map(message, range(count))))
+    want = sorted(map(tuple, hl7.split_messages(hl7.scan_hl7_files(spark, scratch)).collect()))
+    piece = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(piece)
+    try:
+        spark.conf.set(piece, "2000")
+        for limit in (0, 5000):
+            got = hl7.scan_hl7_messages(spark, scratch, whole_bytes=limit)
+            assert sorted(map(tuple, got.collect())) == want and len(want) == 403
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set(piece, before)
+
+
+def test_one_reader_for_every_format(spark, folder_of_hospitals):
+    from sanitas.sources.manifest import scan_entity
+
+    folder, row = folder_of_hospitals
+    assert {tuple(r)[1:] for r in scan_entity(spark, [f"{folder}/h.CSV", f"{folder}/h.jsonl"], "hospitais").collect()} == {row}
+    assert [tuple(r) for r in scan_entity(spark, f"{folder}/h.dat", "hospitais", format="csv").collect()] == [("h.dat", *row)]
+    for path, fmt in ((f"{folder}/h.dat", None), (f"{folder}/h.CSV", "hl7")):
+        with pytest.raises(ValueError):
+            scan_entity(spark, path, "hospitais", fmt)
+
+
+@pytest.fixture()
+def folder_of_hospitals(scratch):
+    """One made-up hospital in several files, and its columns."""
+    from sanitas.sources.files import CSV_HEADERS, JSONL_KEYS
+
+    head = {c: h for h, c in CSV_HEADERS["hospitais"].items()}
+    keys = {c: k for k, c in JSONL_KEYS["hospitais"].items()}
+    row = {"codigo": "1", "nome": "Geral", "municipio_id": "7", "especialidades": "A;B", "leitos_totais": "9"}
+    text = ",".join(head[c] for c in row) + "\n" + ",".join(row.values()) + "\n"
+    for name in ("h.CSV", "h.dat"):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    with open(os.path.join(scratch, "h.jsonl"), "w") as fh:
+        fh.write(json.dumps({keys[c]: v for c, v in row.items()}))
+    return scratch, tuple(row[c] for c in CSV_HEADERS["hospitais"].values())

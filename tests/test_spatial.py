@@ -1,7 +1,7 @@
 import math
 import random
 
-from sanitas.operators.spatial import k_nearest, radius_join
+from sanitas.operators.spatial import candidates_in_crowds, k_nearest, radius_join
 
 EARTH_KM = 6371.0
 
@@ -63,3 +63,22 @@ def test_k_nearest_matches_brute_force(spark):
         cands = sorted((round(_hav(la, lo, lb, lob), 6), b) for b, lb, lob in right if lb is not None)
         want = [b for _, b in cands[:3]]
         assert [got_map[a][k] for k in (1, 2, 3)] == want
+
+
+def test_crowded_cubes_hold_the_nearest_and_few_others(spark):
+    rnd = random.Random(5)
+    # A made-up city with a dense centre, where most people live too, thin outskirts, and one lonely place.
+    spot = lambda spread: (-23.5 + rnd.gauss(0, spread), -46.6 + rnd.gauss(0, spread))
+    near = [(f"b{i}", *spot(0.01 if i % 4 else 0.15), i % 2) for i in range(3000)] + [("alone", -10.0, -40.0, 0)]
+    there = [(f"a{i}", *spot(0.01 if i % 20 else 0.15), i % 2) for i in range(200)] + [("far", -10.1, -40.0, 0), ("none", None, 1.0, 0)]
+    ldf = spark.createDataFrame(there, "lid string, llat double, llon double, town int")
+    rdf = spark.createDataFrame(near, "rid string, rlat double, rlon double, town int")
+    found = {}
+    for r in candidates_in_crowds(ldf, rdf, 3, "rid", "llat", "llon", "rlat", "rlon", max_km=30.0, on=["town"]).collect():
+        found.setdefault(r.lid, []).append((round(r.distance_km, 6), r.rid))
+    total = 0
+    for a, la, lo, town in there:
+        want = sorted((round(d, 6), b) for b, lb, lob, t in near if la is not None and t == town and (d := _hav(la, lo, lb, lob)) <= 30)
+        assert sorted(found.get(a, []))[:3] == want[:3]
+        total += len(want)
+    assert sum(map(len, found.values())) < total / 10
