@@ -71,6 +71,29 @@ def current_parts(spark: SparkSession, store: str, name: str) -> list[str]:
     return []
 
 
+def attach_store(spark: SparkSession, store: str, database: str) -> None:
+    """Make the stored tables readable as ``database.table`` in every session of the catalog.
+
+    Each is a view of the table's current version. Writes and appends to the store
+    move its view once they have committed, so a query sees the old rows or all the
+    new ones, and needs no listing of folders.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{_note(store)}'")
+    for name in ALL_TABLES:
+        _move_view(spark, store, name, database)
+
+
+def _note(store: str) -> str:
+    """How a database says which store its views belong to."""
+    return f"tables stored in {store.rstrip('/')}"
+
+
+def _move_view(spark: SparkSession, store: str, name: str, database: str) -> None:
+    if parts := current_parts(spark, store, name):
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in reversed(parts))
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+
+
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
     parts = current_parts(spark, store, name)
     if not parts:
@@ -91,6 +114,9 @@ def _no_null_arrays(df: DataFrame) -> DataFrame:
 def _write_part(df: DataFrame, store: str, name: str, kind: str) -> str:
     path = f"{store.rstrip('/')}/{name}/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     _no_null_arrays(df).write.mode("errorifexists").parquet(path)
+    for database in df.sparkSession.catalog.listDatabases():
+        if database.description == _note(store):
+            _move_view(df.sparkSession, store, name, database.name)
     return path
 
 

@@ -5,6 +5,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sanitas.plans import etl, store
 
@@ -68,3 +69,18 @@ def test_mixed_files_to_stored_tables_then_uploads_alone(spark, folder):
     got = etl.load_patient_uploads(spark, files, target).collect()
     assert [(r.nome_completo, r.cid_10) for r in got] == [("Davi", "J45")]
     assert got[0].hospital_alocado_id == store.read_stored(spark, target, "hospitais").first().codigo
+
+
+def test_sql_in_another_session_follows_the_store(spark, scratch):
+    one = spark.createDataFrame([("a", "A", ["x"], 1)], HOSPITALS)
+    store.write_stored(one, scratch, "hospitais")
+    store.attach_store(spark, scratch, "saude_teste")
+    other = spark.newSession()
+    ask = lambda: [r.codigo for r in other.sql("SELECT codigo FROM saude_teste.hospitais ORDER BY codigo").collect()]
+    assert ask() == ["a"]
+    store.append_table(spark, scratch, "hospitais", one.withColumn("codigo", F.lit("b")))
+    assert ask() == ["a", "b"]
+    store.write_stored(one.withColumn("codigo", F.lit("c")), scratch, "hospitais")
+    assert ask() == ["c"]
+    store.write_stored(spark.createDataFrame([("J45", "Asma", "Pneumologia")], "codigo string, descricao string, especialidade string"), scratch, "cid10")
+    assert other.table("saude_teste.cid10").count() == 1
