@@ -22,8 +22,11 @@ SKETCH = 64
 
 def line_shapes(text: Column) -> Column:
     """The lines of a text with variable tokens generalised and white space evened out."""
-    even = F.split(F.regexp_replace(text, r"[^\S\n ]+| {2,}", " "), "\n")
-    return F.transform(even, lambda x: F.trim(F.when(x.rlike("[0-9]"), F.regexp_replace(x, VARIABLE_TOKEN, WILDCARD)).otherwise(x)))
+    # Replacing single characters is much faster than a regular expression, which few texts then need.
+    for space in "\t\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    even = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
+    return F.transform(F.split(even, "\n"), lambda x: F.trim(F.when(x.rlike("[0-9]"), F.regexp_replace(x, VARIABLE_TOKEN, WILDCARD)).otherwise(x)))
 
 
 def document_origins(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -61,7 +64,7 @@ def parse_lines(documents: DataFrame, key: str, text: str, depth: int, min_token
     its leading tokens. Returns _key, leaf, shape (digests) and line.
     """
     shapes = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), line_shapes(F.col(text)).alias("_lines"))
-    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return (
         # The outer form spares a filter on the array's size, for which the lines would be parsed twice.
         shapes.select("_key", F.explode_outer(F.array_distinct("_lines")).alias("line"))
