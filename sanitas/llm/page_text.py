@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,14 @@ HIDDEN = frozenset("head title script style noscript template iframe object sele
 AROUND = frozenset("nav footer aside form menu dialog".split())
 #: Words in class names and ids that mark what surrounds an article.
 AROUND_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar signup social sponsored subscribe toolbar widget".split())
+#: Those of them under which readers write. The others may also name an article by chance ("social-history").
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+#: Tags of running text. Inside an article it is content even where every page has the same.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li blockquote pre td th dt dd figcaption".split())
+#: Elements around a block that its path names.
+MAX_DEPTH = 200
+#: An element named like surroundings is the article if it holds so many times the text of all others.
+OUTWEIGHS = 3
 #: An element of one of these kinds is closed when the next one of its kind opens.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: A slot is template only if so many pages of the host show the same text there.
@@ -39,7 +48,10 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words = []
         if text and not any(tag in HIDDEN for tag, _ in self.open):
-            path = "/".join(["page", *(label for _, label in self.open)])
+            labels = [label for _, label in self.open]
+            if len(labels) > MAX_DEPTH:  # such as thousands of elements never closed
+                labels = [label for label, _ in groupby(labels)][:MAX_DEPTH]
+            path = "/".join(["page", *labels])
             if not self.slots or self.slots[-1][0] != path:
                 self.slots.append((path, []))
             self.slots[-1][1].append(text)
@@ -84,8 +96,9 @@ def page_blocks(html: str | None) -> tuple[str, list[list[str]]]:
 
 
 def _tree(layout: str) -> tuple:
-    """The element tree of a layout: (label, children, slot), slots being leaves."""
-    root: tuple = ("", [], None)
+    """The element tree of a layout: (label, children, slot, nodes, digest), slots
+    being leaves. The digest covers the labels of the whole tree."""
+    root: list = ["", [], None]
     open_now = [root]
     for slot, path in enumerate(layout.split("\n") if layout else []):
         labels, depth = path.split("/"), 0
@@ -93,22 +106,43 @@ def _tree(layout: str) -> tuple:
             depth += 1
         del open_now[depth + 1 :]
         for label in labels[depth:]:
-            node: tuple = (label, [], None)
+            node: list = [label, [], None]
             open_now[-1][1].append(node)
             open_now.append(node)
-        open_now[-1][1].append(("#", [], slot))
-    return root
+        open_now[-1][1].append(["#", [], slot])
+
+    return tree_of(*root)
+
+
+def tree_of(label: str, children: list, slot: int | None = None) -> tuple:
+    """A tree for ``match_trees`` from nested (label, children, slot)."""
+    below = [tree_of(*child) for child in children]
+    return label, below, slot, 1 + sum(x[3] for x in below), hash((label, *(x[4] for x in below)))
 
 
 def match_trees(a: tuple, b: tuple) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: the most nodes of two trees that pair up with equal
-    labels, in order and level by level, and the slots paired that way."""
+    labels, in order and level by level, and the slots paired that way.
+
+    Children that are alike in all that is below them pair up at once, from
+    either end, which loses nothing. Only what lies between them is compared
+    each with each, so two layouts take long only where they differ in many places.
+    """
     if a[0] != b[0]:
         return 0, []
-    best: list[tuple[int, list[tuple[int, int]]]] = [(0, [])] * (len(b[1]) + 1)
-    for x in a[1]:
+    ones, others = a[1], b[1]
+    low = 0
+    while low < min(len(ones), len(others)) and _alike(ones[low], others[low]):
+        low += 1
+    high = 0
+    while high < min(len(ones), len(others)) - low and _alike(ones[-1 - high], others[-1 - high]):
+        high += 1
+    ends = [*zip(ones[:low], others[:low]), *zip(ones[len(ones) - high :], others[len(others) - high :])]
+    ones, others = ones[low : len(ones) - high], others[low : len(others) - high]
+    best: list[tuple[int, list[tuple[int, int]]]] = [(0, [])] * (len(others) + 1)
+    for x in ones:
         row = [(0, [])]
-        for j, y in enumerate(b[1]):
+        for j, y in enumerate(others):
             option = max(row[j], best[j + 1], key=lambda m: m[0])
             if x[0] == y[0]:
                 score, pairs = match_trees(x, y)
@@ -116,30 +150,45 @@ def match_trees(a: tuple, b: tuple) -> tuple[int, list[tuple[int, int]]]:
                     option = (best[j][0] + score, best[j][1] + pairs)
             row.append(option)
         best = row
-    pairs = best[-1][1] + ([(a[2], b[2])] if a[2] is not None else [])
-    return best[-1][0] + 1, pairs
+    score, pairs = best[-1]
+    for x, y in ends:
+        found = list(zip(_slots(x), _slots(y), strict=True))
+        score, pairs = score + x[3], pairs + found
+    return score + 1, sorted(pairs) + ([(a[2], b[2])] if a[2] is not None else [])
 
 
-def reading_slots(layout: str) -> list[bool]:
-    """Whether each slot may hold reading matter, by the elements around it. Where a
-    page marks its article, only that counts."""
+def _alike(a: tuple, b: tuple) -> bool:
+    """Whether two trees have the same labels throughout."""
+    return a[3:] == b[3:]
 
-    def fits(path: str) -> bool:
-        inside = False
+
+def _slots(node: tuple) -> list[int]:
+    return [node[2]] if node[2] is not None else [slot for child in node[1] for slot in _slots(child)]
+
+
+def reading_slots(layout: str) -> list[tuple[bool, bool, bool]]:
+    """What the elements around each slot say of it: whether it may hold reading
+    matter, whether it would but for a class word that may name an article too, and whether it is
+    running text inside an article. Where a page marks its article, only that counts."""
+
+    def judge(path: str) -> tuple[bool, bool, bool]:
+        inside, named = False, False
         for label in path.split("/"):
             tag, *names = label.split(".")
             inside |= tag in ("article", "main")
-            if tag in AROUND or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and AROUND_WORDS.intersection(names):
-                return False
-        return True
+            around = AROUND_WORDS.intersection(names) if tag not in ("html", "body", "article", "main") else set()
+            if tag in AROUND or tag == "header" and not inside or around & COMMENT_WORDS:
+                return False, False, False
+            named |= bool(around)
+        return not named, named, inside and not named and path.rpartition("/")[2].split(".")[0] in PROSE
 
     paths = layout.split("\n") if layout else []
-    fit = [fits(p) for p in paths]
+    found = [judge(p) for p in paths]
     for mark in ("article", "main"):
-        marked = [f and any(x.split(".")[0] == mark for x in p.split("/")) for f, p in zip(fit, paths, strict=True)]
-        if any(marked):
-            return marked
-    return fit
+        within = [any(x.split(".")[0] == mark for x in p.split("/")) for p in paths]
+        if any(f[0] and w for f, w in zip(found, within, strict=True)):
+            return [f if w else (False, False, False) for f, w in zip(found, within, strict=True)]
+    return found
 
 
 def outline(html: Column) -> Column:
@@ -153,14 +202,14 @@ def outline(html: Column) -> Column:
 
 
 def align(layout: Column, reference: Column) -> Column:
-    """For each slot of a layout: its number, the reference slot that it matches, and whether it may be reading matter."""
+    """For each slot of a layout: its number, the reference slot that it matches, and what ``reading_slots`` says of it."""
 
-    @F.pandas_udf("array<struct<slot:int,same_as:int,reading:boolean>>")
+    @F.pandas_udf("array<struct<slot:int,same_as:int,reading:boolean,named:boolean,prose:boolean>>")
     def match(layouts: pd.Series, references: pd.Series) -> pd.Series:
         out = []
         for one, other in zip(layouts, references, strict=True):
             same = dict(match_trees(_tree(one), _tree(other))[1])
-            out.append([{"slot": i, "same_as": same.get(i), "reading": r} for i, r in enumerate(reading_slots(one))])
+            out.append([{"slot": i, "same_as": same.get(i), "reading": r, "named": n, "prose": p} for i, (r, n, p) in enumerate(reading_slots(one))])
         return pd.Series(out)
 
     return match(layout, reference)
@@ -169,27 +218,36 @@ def align(layout: Column, reference: Column) -> Column:
 def induce_wrappers(outlines: DataFrame) -> DataFrame:
     """The slots that hold content, for each layout of each host.
 
-    ``outlines`` has host, layout and texts (a digest per slot) of all pages. A
+    ``outlines`` has host, layout and texts (a digest and a length per slot) of all pages. A
     host's most common layout is its reference, and every other layout is
     aligned with it by simple tree matching. A slot whose text is the same on
-    all pages of the host is template; one that varies is content, unless the
+    all pages of the host is template, unless it is running text inside an article; one that varies is content, unless the
     elements around it say otherwise. If nothing varies on a host, its pages are
     copies, and nothing counts as template.
 
+    Class words only settle what alignment leaves open: varying text in an element
+    named like surroundings is left out, but not if it outweighs all other text of the layout.
+
     Returns (host, layout, content), content being slot numbers in page order.
     """
     layouts = outlines.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("n"))
     reference = layouts.groupBy("host").agg(F.max_by("layout", F.struct("n", "layout")).alias("reference"))
     slots = saved(layouts.join(reference, "host").select("host", "layout", F.explode(align(F.col("layout"), F.col("reference"))).alias("s")).select("host", "layout", "s.*"))
-    texts = (
+    texts = saved(
         outlines.select("host", "layout", F.posexplode("texts").alias("slot", "text"))
         .groupBy("host", "layout", "slot")
-        .agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min("text.digest").alias("low"), F.max("text.digest").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("text.length").alias("length"))
     )
-    seen = slots.join(texts, ["host", "layout", "slot"]).where(F.col("same_as").isNotNull()).groupBy("host", "same_as").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
+    # A slot without a partner in the reference stands for itself.
+    own = F.coalesce(F.col("same_as").cast("long"), F.xxhash64("layout", "slot"))
+    placed = slots.join(texts, ["host", "layout", "slot"]).withColumn("same_as", own)
+    seen = placed.groupBy("host", "same_as").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
     varied = seen.where("low != high").select("host").distinct()
-    template = seen.where((F.col("low") == F.col("high")) & (F.col("n") >= MIN_PAGES)).join(varied, "host", "left_semi").select("host", "same_as")
-    content = slots.where("reading").join(template, ["host", "same_as"], "left_anti")
+    template = seen.where((F.col("low") == F.col("high")) & (F.col("n") >= MIN_PAGES)).join(varied, "host", "left_semi").select("host", "same_as", F.lit(True).alias("template"))
+    judged = placed.join(template, ["host", "same_as"], "left").where("template is null or prose")
+    weight = lambda flag: F.sum(F.when(F.col(flag), F.col("length")).otherwise(0))
+    lifted = judged.groupBy("host", "layout").agg((weight("named") > OUTWEIGHS * weight("reading")).alias("lifted"))
+    content = judged.join(lifted, ["host", "layout"]).where("reading or named and lifted")
     return content.groupBy("host", "layout").agg(F.array_sort(F.collect_list("slot")).alias("content"))
 
 
@@ -204,7 +262,8 @@ def extract_page_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     # Packing each row keeps its columns apart from the helper columns, whatever their names.
     parsed = pages.select(F.struct(*pages.columns).alias("_row"), host.alias("_host"), outline(F.col(html)).alias("_page"))
-    texts = F.transform("_page.blocks", lambda b: F.xxhash64(b))
+    length = lambda blocks: F.aggregate(blocks, F.lit(0).cast("long"), lambda n, block: n + F.length(block))
+    texts = F.transform("_page.blocks", lambda b: F.struct(F.xxhash64(b).alias("digest"), length(b).alias("length")))
     wrappers = saved(induce_wrappers(saved(parsed.select(F.col("_host").alias("host"), F.col("_page.layout").alias("layout"), texts.alias("texts")))))
     wrappers = wrappers.select(F.col("host").alias("_host"), F.col("layout").alias("_layout"), F.col("content").alias("_content"))
     main = F.array_join(F.flatten(F.transform("_content", lambda i: F.get("_page.blocks", i))), "\n\n")

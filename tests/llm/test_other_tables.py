@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from sanitas.llm.page_text import extract_page_text, match_trees
+from sanitas.llm.page_text import extract_page_text, match_trees, tree_of
 from sanitas.llm.quotations import rebuild_conversations
 from sanitas.llm.vector_links import link_similar_vectors
 
@@ -21,9 +21,36 @@ def test_wrapper_keeps_what_varies_inside_the_article(spark):
 
 
 def test_simple_tree_matching_skips_inserted_nodes():
-    leaf = lambda label, slot: (label, [], slot)
-    a, b = ("r", [leaf("x", 0), leaf("y", 1), leaf("z", 2)], None), ("r", [leaf("x", 0), leaf("n", 1), leaf("z", 2)], None)
-    assert match_trees(a, b) == (3, [(0, 0), (2, 2)])
+    tree = lambda labels: tree_of("r", [(label, [], slot) for slot, label in enumerate(labels)])
+    assert match_trees(tree("xyz"), tree("xnz")) == (3, [(0, 0), (2, 2)])
+    assert match_trees(tree("aybxa"), tree("bxya")) == (4, [(2, 0), (3, 1), (4, 3)])
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in sorted(found.collect(), key=lambda r: r.page_id)]
+
+
+def test_headings_and_articles_with_odd_names_stay(spark):
+    headed = [f"<ul><li>Home</ul><article><h1>Notes</h1><p>Body {i}</article>" for i in range(5)]
+    assert texts_of(spark, headed) == [f"Notes\n\nBody {i}" for i in range(5)]
+    named = [f'<div>Start {i}</div><div class="social-history"><p>The mill town and its people, part {i}.<p>More of it.</div>' for i in range(5)]
+    assert all(t.endswith(f"part {i}.\n\nMore of it.") for i, t in enumerate(texts_of(spark, named)))
+    commented = [f'<div>Short {i}</div><div class="comments"><p>{"A long reply. " * 20}{i}</div>' for i in range(5)]
+    assert texts_of(spark, commented) == [f"Short {i}" for i in range(5)]
+
+
+def test_alignment_alone_finds_the_article(spark):
+    extra = ["", "<ul><li>Sale</ul>"]
+    pages = [f"<div><a>Home</a> <a>News</a></div>{extra[i % 2]}<section><b>Title {i}</b><div>Text {i}</div></section><div>All rights reserved</div>" for i in range(8)]
+    assert texts_of(spark, pages) == [f"Title {i}\n\nText {i}" for i in range(8)]
+
+
+def test_deep_and_long_pages_are_read(spark):
+    deep = "<div>" * 5000 + "<p>deep</p>"
+    long = "".join(f"<section><h2>Part {i}</h2><p>Text {i}</section>" for i in range(2000))
+    assert texts_of(spark, [deep, long, long + "<p>end"]) == ["deep", *["\n\n".join(f"Part {i}\n\nText {i}" for i in range(2000)) + end for end in ("", "\n\nend")]]
 
 
 def test_conversations_follow_their_quotations(spark):
