@@ -120,31 +120,34 @@ def hash_index(c: str) -> F.Column:
     return F.conv(F.substring(F.md5(F.col(c)), 1, 15), 16, 10).cast("long")
 
 
-def nearest_hospital_lookup(hospitais: DataFrame, municipios: DataFrame, with_distance: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Answers of the nearest-hospital policy for every place, not every person.
+def _located_places(municipios: DataFrame) -> DataFrame:
+    return _points(municipios, "_p").where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
 
-    Returns three small tables, all bounded by municipalities x specialties:
 
-    * ``(_pm, _spec, _near_spec)``: per located municipality and folded
+def nearest_specialists(hospitais: DataFrame, municipios: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where each specialty is found, for every place rather than every person.
+
+    Returns two small tables, bounded by municipalities x specialties:
+
+    * ``(_pm, _spec, _near_spec, distance_km)``: per located municipality and folded
       specialty, the nearest hospital listing it;
-    * ``(_pm, _near_any)``: per located municipality, the nearest hospital;
     * ``(_spec, _spec_min)``: per folded specialty, the smallest hospital id listing it.
     """
     sites = _specialist_sites(hospitais)
     spec_first = sites.groupBy("_spec").agg(F.min("_h").alias("_spec_min"))
-    any_sites = hospitais.groupBy(F.col("municipio_id").alias("_hm")).agg(
-        F.min("codigo").alias("_h"), F.first("latitude").alias("_hlat"), F.first("longitude").alias("_hlon")
-    )
-    places = _points(municipios, "_p").where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
-    place_specs = places.select("*", F.explode(F.array(*[F.lit(x) for x in FOLDED_SPECIALTIES])).alias("_spec"))
+    place_specs = _located_places(municipios).select("*", F.explode(F.array(*[F.lit(x) for x in FOLDED_SPECIALTIES])).alias("_spec"))
     place_specs = place_specs.join(F.broadcast(spec_first.select("_spec")), "_spec", "left_semi")
-    near_spec = k_nearest(
-        place_specs, sites, 1, ["_pm", "_spec"], "_h", "_plat", "_plon", "_hlat", "_hlon", on=["_spec"]
-    ).select("_pm", "_spec", F.col("_h").alias("_near_spec"), *(["distance_km"] if with_distance else []))
-    near_any = k_nearest(places, any_sites, 1, ["_pm"], "_h", "_plat", "_plon", "_hlat", "_hlon").select(
-        "_pm", F.col("_h").alias("_near_any"), *(["distance_km"] if with_distance else [])
+    near = k_nearest(place_specs, sites, 1, ["_pm", "_spec"], "_h", "_plat", "_plon", "_hlat", "_hlon", on=["_spec"])
+    return near.select("_pm", "_spec", F.col("_h").alias("_near_spec"), "distance_km"), spec_first
+
+
+def nearest_hospitals(hospitais: DataFrame, municipios: DataFrame) -> DataFrame:
+    """``(_pm, _near_any)``: the nearest hospital of each located municipality."""
+    sites = hospitais.groupBy(F.col("municipio_id").alias("_hm")).agg(
+        F.min("codigo").alias("_h"), F.first("latitude").alias("_hlat"), F.first("longitude").alias("_hlon")
     )
-    return near_spec, near_any, spec_first
+    near = k_nearest(_located_places(municipios), sites, 1, ["_pm"], "_h", "_plat", "_plon", "_hlat", "_hlon")
+    return near.select("_pm", F.col("_h").alias("_near_any"))
 
 
 # Largest hospital pool (one id and position per row) sent whole to every task.
@@ -171,7 +174,8 @@ def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, munici
     to patients through broadcast lookups, so patient rows are shuffled only
     for the pool fallback. Returns ``pacientes`` with ``hospital_alocado_id``.
     """
-    near_spec, near_any, spec_first = nearest_hospital_lookup(hospitais, municipios)
+    near_spec, spec_first = nearest_specialists(hospitais, municipios)
+    near_spec, near_any = near_spec.drop("distance_km"), nearest_hospitals(hospitais, municipios)
 
     # Pool size and the smallest hospital id are the only numbers the driver
     # needs; one small aggregate over the hospitals gives both.

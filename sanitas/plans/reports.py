@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sanitas.functions.geo import haversine_km, point_wkt
 from sanitas.functions.icd import classify
 from sanitas.functions.text import fold_full, fold_list
-from sanitas.operators.allocation import FOLDED_SPECIALTIES, municipality_pairs, nearest_hospital_lookup
+from sanitas.operators.allocation import FOLDED_SPECIALTIES, municipality_pairs, nearest_specialists
 
 GENDER_LABELS = {"M": "Masculino", "F": "Feminino"}
 UNSPECIFIED_GENDER = "Não especificado"
@@ -268,7 +268,7 @@ def specialty_gap_by_municipality(pacientes: DataFrame, hospitais: DataFrame, mu
         "cod_municipio", classify("cid_10", "pipeline").alias("especialidade")
     ).agg(F.count(F.lit(1)).alias("pacientes"))
     demand = demand.withColumn("_spec", fold_full("especialidade"))
-    near_spec, _, _ = nearest_hospital_lookup(hospitais, municipios, with_distance=True)
+    near_spec, _ = nearest_specialists(hospitais, municipios)
     near = near_spec.select(F.col("_pm").alias("cod_municipio"), "_spec", F.col("distance_km").alias("km_mais_proximo"))
 
     offering = hospitais.select(
