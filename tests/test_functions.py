@@ -1,11 +1,13 @@
 from pyspark.sql import functions as F
 
+from sanitas.functions.geo import point_lat, point_lon
 from sanitas.functions.icd import classify
 from sanitas.functions.ids import repair_id
 from sanitas.functions.numbers import parse_double
 from sanitas.functions.text import (
     clean_name,
     cpf_key,
+    decode_array,
     insurance_flag,
     normalize_gender,
     split_specialties,
@@ -98,3 +100,15 @@ def test_exported_arrays_as_lists(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
     assert [r[0] for r in df.select(decode_array("t")).collect()] == [["A", "B C", "A"], ["A"], ["A", "B"], [], [], [], ["A;B"]]
     assert [r[0] for r in df.select(decode_array("t", braced_only=True)).collect()] == [["A", "B C", "A"], ["{A"], ["A,B"], [], [], [], ['"A";B']]
+
+
+def test_a_line_break_after_the_brace_is_no_end(spark):
+    # Made-up exported arrays.
+    got = spark.createDataFrame([("{A}\n",), ("{A}",), ("{{A},B}}",)], "t string").select(decode_array("t").alias("items")).collect()
+    assert [r["items"] for r in got] == [["A}"], ["A"], ["A}", "B"]]
+
+
+def test_points_come_back_from_their_text(spark):
+    texts = spark.createDataFrame([("POINT(-46.6 -23.5)",), (" POINT ( 1e1 2 ) ",), ("POINT(1)",), ("",), (None,)], "t string")
+    got = texts.select(point_lat("t"), point_lon("t")).collect()
+    assert [tuple(r) for r in got] == [(-23.5, -46.6), (2.0, 10.0), (None, None), (None, None), (None, None)]

@@ -132,3 +132,10 @@ def test_row_rules_keys_and_rejects(spark):
     assert set(rows(quality.duplicate_keys([load]))) == {("estados", "codigo_uf", "35", 2, "b.csv", 1), ("estados", "codigo_uf", "33", 2, "b.csv", 2)}
     assert set(rows(load.rejected)) == {("estados", "a.csv", 1, "repetida", 1), ("estados", "a.csv", 2, "regra", 1), ("estados", "a.csv", 3, "chave_invalida", 1), ("estados", "b.csv", 2, "repetida", 1)}
     assert set(rows(load.quarantine_counts())) == {("estados", "repetida", 2), ("estados", "regra", 1), ("estados", "chave_invalida", 1)}
+
+
+def test_shares_of_placed_patients(t):
+    scored = allocation.allocate_patients_scored(t["pacientes"], t["hospitais"], t["municipios"])
+    # p1, p2 at home with their specialty; p3 without it in the next town's h2 or h1; p4 at home without it; p5 nowhere.
+    assert rows(allocation.patient_allocation_stats(scored)) == [(5, 4, 0.8, 2, 0.5, 4, 1.0)]
+    assert rows(allocation.patient_allocation_stats(scored.limit(0))) == [(0, 0, None, 0, None, 0, None)]

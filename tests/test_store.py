@@ -84,3 +84,17 @@ def test_sql_in_another_session_follows_the_store(spark, scratch):
     assert ask() == ["c"]
     store.write_stored(spark.createDataFrame([("J45", "Asma", "Pneumologia")], "codigo string, descricao string, especialidade string"), scratch, "cid10")
     assert other.table("saude_teste.cid10").count() == 1
+
+
+def test_refresh_replaces_supplied_tables_and_what_follows_from_them(spark, folder):
+    target = f"{folder}/refreshed"
+    etl.load_files(spark, folder, f"{folder}/manifesto.json", target)
+    before = {name: store.current_parts(spark, target, name) for name in store.ALL_TABLES}
+    stored = {name: store.read_stored(spark, target, name) for name in store.ALL_TABLES}
+    refresh = lambda tables, **how: {r.tabela: (r.linhas, r.substituida) for r in etl.refresh_tables(spark, target, tables, **how).collect()}
+    got = refresh({"hospitais": stored["hospitais"].withColumn("nome", F.lit("Novo")), "estados": stored["estados"].limit(0), "pacientes": stored["pacientes"].limit(0)})
+    changed = {name for name, parts in before.items() if store.current_parts(spark, target, name) != parts}
+    assert changed == {name for name, (_, replaced) in got.items() if replaced} == {"hospitais", "pacientes", store.LINKS_TABLE}
+    assert got["pacientes"][0] == 0 and got["estados"][0] == 1 and got[store.LINKS_TABLE][0] == 1
+    assert store.read_stored(spark, target, "hospitais").first().nome == "Novo"
+    assert refresh({"municipios": stored["municipios"]}, cascade=True)["medicos"] == (0, True)
