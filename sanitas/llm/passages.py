@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
+from zlib import crc32
 
 import pandas as pd
 import xxhash
@@ -16,10 +18,25 @@ from sanitas.session import saved
 #: A unit of text: up to the end of its sentence or line.
 _UNIT = re.compile(r"[^\s.!?][^\n.!?]*[.!?]*")
 _WORD = re.compile(r"[^\W_]+")
+#: A sentence is cut after a word whose checksum is the lowest among so many words on either side.
+REACH = 4
+
+
+def _cuts(words: list[str]) -> list[int]:
+    """Where to cut a sentence into pieces of some ten words, as positions in ``words``.
+
+    Cuts depend only on the words around them. So a passage inside two
+    different sentences is cut alike in both, but for its first and last words.
+    """
+    codes = [crc32(w.encode("utf-8", "surrogatepass")) for w in words]
+    low = 2**32 // 3  # higher ones are hardly ever the lowest of nine, and looking at them takes time
+    inner = range(REACH, len(words) - REACH - 1)
+    return [i + 1 for i in inner if codes[i] < low and codes[i] < min(codes[i - REACH : i]) and codes[i] <= min(codes[i + 1 : i + REACH + 1])]
 
 
 def text_units(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """The sentences of every text, lines being split where they hold several.
+    """The sentences of every text, lines being split where they hold several and
+    long sentences into pieces.
 
     Returns _key, place (from 0 in each text), start and end (in characters, end
     exclusive), words, and a digest of the unit without case, punctuation and
@@ -33,11 +50,17 @@ def text_units(documents: DataFrame, key: str, text: str) -> DataFrame:
             for name, text in zip(batch["_key"], batch["_text"], strict=True):
                 place = 0
                 for unit in _UNIT.finditer(text or ""):
-                    words = _WORD.findall(unit[0].lower())
-                    if words:
-                        digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) - 2**63
-                        rows.append((name, place, unit.start(), unit.end(), len(words), digest))
-                        place += 1
+                    lower = unit[0].lower()
+                    words = _WORD.findall(lower)
+                    # Offsets of words are those of the text unless lower case has changed its length.
+                    cuts = _cuts(words) if len(lower) == len(unit[0]) else []
+                    starts = [m.start() for m in _WORD.finditer(lower)] if cuts else []
+                    bounds = [unit.start(), *(unit.start() + starts[i] for i in cuts), unit.end()]
+                    for k, (a, b) in enumerate(pairwise([0, *cuts, len(words)])):
+                        if a < b:
+                            digest = xxhash.xxh3_64_intdigest(" ".join(words[a:b]).encode("utf-8", "surrogatepass")) - 2**63
+                            rows.append((name, place, bounds[k], bounds[k + 1], b - a, digest))
+                            place += 1
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=schema.names)
                     rows = []
@@ -49,7 +72,7 @@ def text_units(documents: DataFrame, key: str, text: str) -> DataFrame:
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30) -> DataFrame:
     """Passages that an earlier document, or the same one further up, has already.
 
-    Documents rank by ``key``. Each sentence belongs to the first place in the
+    Documents rank by ``key``. Each sentence, or piece of a long one, belongs to the first place in the
     first document that has it; every other occurrence repeats it, in that
     document too. Repeated sentences in a row form a passage, which counts from
     ``min_words`` words, so short common sentences are left alone.

@@ -179,3 +179,14 @@ def test_two_templates_that_open_alike_both_go(spark):
     texts = [f"{prose(rnd, 1)}\n{forms[i % 2].format(name)}\n{prose(rnd, 2)}" for i, name in enumerate(WORDS[:80])]
     got = [r.text for r in drop_recurring_lines(table(spark, texts)).collect()]
     assert not any("Sent to" in t for t in got) and all(t.count("\n") == 1 for t in got)
+
+
+def test_a_passage_inside_longer_sentences_is_found(spark):
+    rnd = random.Random(13)
+    words = lambda n: " ".join(rnd.choice(WORDS) + rnd.choice(WORDS) for _ in range(n))
+    shared = words(80)
+    first, second = f"{words(40)} {shared} {words(30)}.", f"{words(25)} {shared} {words(50)}."
+    found = repeated_passages(table(spark, [first, second, words(200)])).collect()
+    assert [(r.doc_id, r.kept_in) for r in found] == [(1, [0])]
+    start = second.index(shared)
+    assert start <= found[0].start and found[0].end <= start + len(shared) + 1 and found[0].n_words >= 55
