@@ -307,6 +307,7 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
+    m.use_stored("medicos", saved(m.medicos))  # read as a source, as a target and for the links
     return quality.foreign_key_orphans({t: m.table(t) for t in HealthModel.STORED_TABLES})
 
 
