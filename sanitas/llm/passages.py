@@ -83,7 +83,8 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     """
     units = saved(text_units(documents.where(F.col(key).isNotNull()), key, text))
     at = F.struct("_key", "place")
-    owners = units.groupBy("digest").agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where("_first < _last").select("digest", "_first")
+    # Written first, so that the join can split a very common sentence between tasks.
+    owners = saved(units.groupBy("digest").agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where("_first < _last").select("digest", "_first"))
     repeats = units.join(owners, "digest").where(at != F.col("_first")).withColumn("_owner", F.col("_first._key")).drop("digest", "_first").distinct()
     in_order = Window.partitionBy("_key").orderBy("place", "start", "end")
     runs = repeats.withColumn("_run", F.col("place") - F.row_number().over(in_order))
