@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sanitas.operators.components import connected_components
 from sanitas.session import saved
 
-#: Vectors on each side of one comparison task.
-BLOCK = 2048
+#: Numbers in the vectors on each side of one comparison task: every vector goes to as many tasks as there are blocks to meet.
+BLOCK = 1 << 21
+#: Vectors of a task that are compared at a time.
+TILE = 2048
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -62,7 +64,7 @@ def assign_cells(vectors: DataFrame, pivots: dict[int, np.ndarray], radius: floa
 
 
 def _blocks(rows: Column) -> Column:
-    return F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    return F.ceil(F.count_if(rows) * F.col("size") / BLOCK).cast("int")
 
 
 def _each(count: Column, make: Callable[[Column], Column]) -> Column:
@@ -92,26 +94,43 @@ def _tasks(cells: DataFrame) -> DataFrame:
     return visits.join(sizes, ["size", "cell"]).select("id", "copies", "vector", "size", "cell", tasks).select("id", "copies", "vector", "size", "cell", "t.*")
 
 
+def _connect(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``first``, the smallest row that each row is connected to, once every row of ``a`` is linked to its partner in ``b``."""
+    while (apart := first[a] != first[b]).any():
+        a, b = first[a[apart]], first[b[apart]]
+        np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(first, nearer := first[first]):
+            first = nearer
+    return first
+
+
 def _compare(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links of one task: for each row its links' copies, and a row that it is connected to."""
+        """Links of one task: for each row its links' copies, and a row that it is connected to.
+
+        Single precision tells which rows of a tile may have links at all. Only those are compared in double precision.
+        """
         group = group.sort_values("id", ignore_index=True)
         left, right = (np.flatnonzero(group[s].to_numpy()) for s in ("is_left", "is_right"))
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
         unit = _unit(group["vector"])
-        near = unit[left] @ unit[right].T >= similarity
-        near &= left[:, None] != right[None, :]
-        links = np.zeros(len(group), np.int64)
-        links[left] = near @ copies[right]
-        if not np.array_equal(left, right):
-            links[right] += near.T @ copies[left]
-        first = np.arange(len(group))
-        for i in np.flatnonzero(near.any(axis=1)):
-            joined = np.unique(np.append(first[right[near[i]]], first[left[i]]))
-            if len(joined) > 1:
-                first[np.isin(first, joined)] = joined[0]
-        some = links > 0
-        return pd.DataFrame({"id": ids[some], "links": links[some], "first": ids[first[some]]})
+        rough, error = unit.astype(np.float32), (unit.shape[1] + 2) * 2.0**-23
+        among = np.array_equal(left, right)
+        links, first = np.zeros(len(group), np.int64), np.arange(len(group))
+        for start in range(0, len(left), TILE):
+            rows = left[start : start + TILE]
+            for other in range(start if among else 0, len(right), TILE):
+                partners = right[other : other + TILE]
+                some = rows[(rough[rows] @ rough[partners].T).max(axis=1) >= similarity - error]
+                i, j = np.nonzero(unit[some] @ unit[partners].T >= similarity)
+                i, j = some[i], partners[j]
+                if among:
+                    i, j = i[i < j], j[i < j]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                first = _connect(first, i, j)
+        linked = links > 0
+        return pd.DataFrame({"id": ids[linked], "links": links[linked], "first": ids[first[linked]]})
 
     return compare
 

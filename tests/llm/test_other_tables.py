@@ -1,10 +1,12 @@
 """Operators on pages, messages and vectors. All contents are made up for the tests."""
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 from sanitas.llm.page_text import extract_page_text, match_trees, tree_of
 from sanitas.llm.quotations import rebuild_conversations
-from sanitas.llm.vector_links import link_similar_vectors
+from sanitas.llm.vector_links import _compare, _tasks, link_similar_vectors
 
 
 def page(title, *paragraphs, banner="Read our weekly letter"):
@@ -82,3 +84,28 @@ def test_vector_links_equal_brute_force(spark):
     assert [got[i].n_links for i in range(402)] == (near.sum(axis=1) - 1).tolist()
     assert [got[i].component for i in range(402)] == label.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(402, 407)) and got[408].component == 407 and len(got) == 409
+
+
+def test_vectors_of_one_cell_are_sent_to_few_tasks(spark):
+    vectors = spark.range(20_000).select("id", F.lit(1).cast("long").alias("copies"), F.array(F.lit(1.0), F.col("id").cast("double")).alias("vector"))
+    assert _tasks(vectors.withColumn("cells", F.array(F.lit(0)))).count() == 20_000
+
+
+def test_a_task_of_several_tiles_finds_every_link():
+    rnd = np.random.default_rng(2)
+    vectors = rnd.normal(size=(1500, 8))[rnd.integers(0, 1500, 5000)] + rnd.normal(size=(5000, 8)) * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    copies = rnd.integers(1, 4, 5000)
+    for left in (np.full(5000, True), np.arange(5000) % 5 > 0):
+        right = left if left.all() else ~left
+        task = pd.DataFrame({"id": np.arange(5000) + 7, "copies": copies, "vector": list(vectors), "is_left": left, "is_right": right})
+        found = _compare(0.9)(task)
+        met = near & (left[:, None] & right[None, :] | right[:, None] & left[None, :])
+        label = np.arange(5000)
+        while not np.array_equal(label, lower := np.minimum(label, np.where(met, label[None, :], 5000).min(axis=1))):
+            label = lower
+        some = np.flatnonzero(met.any(axis=1))
+        assert found["id"].tolist() == (some + 7).tolist() and found["links"].tolist() == (met @ copies)[some].tolist()
+        assert found["first"].tolist() == (label[some] + 7).tolist()
