@@ -38,6 +38,7 @@ from sanitas.functions.text import (
     utrim,
 )
 from sanitas.operators.dedupe import ARRIVAL_ORDER, latest_per_key
+from sanitas.session import saved
 
 PROVENANCE = ["arquivo", "linha", "recebido_em"]
 
@@ -271,6 +272,10 @@ class EntityLoad:
             self._stored = df
         return self._stored
 
+    def keep_stored(self) -> None:
+        """Write the stored rows once, for jobs that need them both for their table and to tell what was refused."""
+        self._stored = saved(self.stored_full)
+
     @property
     def stored(self) -> DataFrame:
         return self.stored_full.select(*STORED_COLUMNS[self.entity])
@@ -278,25 +283,17 @@ class EntityLoad:
     @property
     def rejected(self) -> DataFrame:
         prov = [c for c in ("origem", "arquivo", "linha") if c in self.typed.columns]
-        counted = self.typed.groupBy(*prov).agg(
-            F.count(F.lit(1)).alias("copias"),
-            F.first("_motivo", ignorenulls=True).alias("_motivo"),
-        )
-        failed = counted.where(F.col("_motivo").isNotNull())
-        won = self.stored_full.select(*prov)
-        lost = (
-            counted.where(F.col("_motivo").isNull())
-            .join(won, on=prov, how="left_anti")
-            .withColumn("_motivo", F.lit("repetida"))
-        )
-        winners_copies = (
-            counted.where(F.col("_motivo").isNull() & (F.col("copias") > 1))
-            .join(won, on=prov, how="left_semi")
-            .withColumn("copias", F.col("copias") - 1)
-            .withColumn("_motivo", F.lit("repetida"))
+        # Reasons are compared by their place in the list, as numbers are cheaper to aggregate than text.
+        reasons = F.array(*[F.lit(r) for r in REASONS])
+        rows = self.typed.select(*prov, F.array_position(reasons, F.col("_motivo")).alias("_reason"), F.lit(0).alias("_won"))
+        won = self.stored_full.select(*prov, F.lit(None).cast("long").alias("_reason"), F.lit(1).alias("_won"))
+        counted = rows.unionByName(won).groupBy(*prov).agg(
+            F.count_if(F.col("_won") == 0).alias("copias"), F.min("_reason").alias("_reason"), F.max("_won").alias("_won")
         )
-        out = failed.unionByName(lost).unionByName(winners_copies)
-        return out.select(F.lit(self.entity).alias("entidade"), *prov, F.col("_motivo").alias("motivo"), "copias")
+        copies = F.when(F.col("_reason").isNull(), F.col("copias") - F.col("_won")).otherwise(F.col("copias"))
+        reason = F.coalesce(F.get(reasons, F.col("_reason").cast("int") - 1), F.lit("repetida"))
+        out = counted.withColumn("copias", copies).where("copias > 0")
+        return out.select(F.lit(self.entity).alias("entidade"), *prov, reason.alias("motivo"), "copias")
 
     def quarantine_counts(self) -> DataFrame:
         """Raw rows not stored, per first reason: (entidade, motivo, linhas)."""

@@ -1,10 +1,9 @@
 """Hospital occupancy kept current while patient files stream in.
 
-The patient stream (``sanitas.streaming.patients``) tells after every
-micro-batch which patients are stored anew, and at which hospital each was before. A
-re-sent patient thus leaves the old hospital's count and joins the new one's. A
-batch reads its own changes and the counts after the batch before it, a row for
-each hospital, and never the patients.
+After every micro-batch of the patient stream, ``sanitas.streaming.patients.note_changes``
+tells whose CPFs the batch concerned, and the hospitals of the patients stored there before and
+now. A re-sent patient thus leaves the old hospital's count and joins the new one's. The counts
+after the batch are those after the batch before it, a row for each hospital, and these moves.
 
 Restarts: the counts after each batch lie in a folder of their own,
 ``<store>/_ocupacao/lote=<batch id>``. A batch that Spark repeats starts from the
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sanitas.plans import reports
 from sanitas.plans.store import read_stored, write_stored
-from sanitas.streaming.patients import finish, start_patient_stream
+from sanitas.streaming.patients import note_changes, start_patient_stream
 
 COUNTS, OCCUPANCY_TABLE = "_ocupacao", "ocupacao"
 
@@ -42,8 +41,8 @@ def stream_hospital_occupancy(
     """Run the patient stream over every file available now, updating the
     occupancy table after each batch, and return the occupancy table."""
 
-    def update_occupancy(changes: DataFrame, batch_id: int) -> None:
-        counts = count_moves(changes)
+    def update_occupancy(rows: DataFrame, batch_id: int) -> None:
+        counts = count_moves(note_changes(rows, batch_id, store))
         folder = f"{store.rstrip('/')}/{COUNTS}"
         if batch_id > 0:
             counts = counts.unionByName(spark.read.schema(counts.schema).parquet(f"{folder}/lote={batch_id - 1}"))
@@ -51,5 +50,5 @@ def stream_hospital_occupancy(
         occupied = spark.read.schema(counts.schema).parquet(f"{folder}/lote={batch_id}")
         write_stored(reports.occupancy_of_counts(hospitais, occupied), store, OCCUPANCY_TABLE)
 
-    finish(start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint, after_batch=update_occupancy))
+    start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint, after_batch=update_occupancy).awaitTermination()
     return read_stored(spark, store, OCCUPANCY_TABLE)

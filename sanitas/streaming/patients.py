@@ -1,29 +1,27 @@
-"""Incremental patient load: patient files as a stream, with state for each key.
-
-Each micro-batch of newly arrived rows is cleaned, checked and allocated once.
-Two stateful steps then apply the batch load's key rules. The first keeps the
-latest record of each patient id, the second the latest patient of each CPF. An id
-that moves to another CPF leaves the old one, and whoever comes next there takes its
-place. Spark keeps the state by key, so a batch reads and writes only the ids
-and CPFs that occur in it, however many patients there are.
-
-What comes out are changes: for each CPF concerned, the patient now stored under
-it. They are appended to ``<store>/_pacientes_mudancas/lote=<batch id>``;
-:func:`publish_patients` makes the stored table of them, together with its rejected rows.
-
-Restarts: the checkpoint holds the state and the files read so far. A batch that
-Spark repeats after a crash starts from the state before it and overwrites its own
-changes, so nothing is counted twice.
+"""Incremental patient load: patient files as a stream, each row read and placed once.
+
+Each micro-batch of newly arrived rows is cleaned, checked and allocated, and
+appended to ``<store>/_pacientes_lidos/lote=<batch id>``. The key rules, the latest record of
+each patient id and then of each CPF, only compare arrival times, so they don't
+depend on how the rows came in batches. :func:`publish_patients` applies them to all
+rows so far and writes the stored table and its rejected rows.
+
+:func:`note_changes` tells after a batch what it changed, for tables that are kept
+current meanwhile. It keeps a narrow log of which id came to or left which CPF,
+``<store>/_pacientes_mudancas/lote=<batch id>``, and looks up there only the ids and CPFs of the batch.
+
+Restarts: the checkpoint holds the files read so far. A batch that Spark repeats
+after a crash overwrites its own folders and looks only at those of earlier batches, so
+nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from sanitas.operators import allocation, entities
 from sanitas.operators.dedupe import ARRIVAL_ORDER, latest_per_key
@@ -32,74 +30,7 @@ from sanitas.plans.store import read_stored, write_stored
 
 CHANGES, READ_ROWS = "_pacientes_mudancas", "_pacientes_lidos"
 STORED_COLUMNS = [*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id"]
-RECORD = [*STORED_COLUMNS, *ARRIVAL_ORDER]
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _arrival(record: Row) -> tuple:
-    return tuple((record[c] is not None, record[c]) for c in ARRIVAL_ORDER)
-
-
-class LatestOfId(StatefulProcessor):
-    """Passes on the records that are the latest of their id. If the id had another CPF
-    before, a row with ``saiu`` tells that one first."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", "cpf string, recebido_em long, arquivo string, linha long")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        newest = max(rows, key=_arrival)
-        before = Row("cpf", *ARRIVAL_ORDER)(*self.latest.get()) if self.latest.exists() else None
-        if before is None or _arrival(before) < _arrival(newest):
-            self.latest.update((newest.cpf, *(newest[c] for c in ARRIVAL_ORDER)))
-            if before is not None and before.cpf != newest.cpf:
-                yield Row(**dict.fromkeys(RECORD) | {"codigo": key[0], "cpf": before.cpf}, saiu=True)
-            yield Row(**{c: newest[c] for c in RECORD}, saiu=False)
-
-
-class LatestOfCpf(StatefulProcessor):
-    """Keeps the latest record of every id under a CPF, and tells when another one is the latest of all.
-
-    ``hospital_anterior`` is the hospital of the record that was stored before. A
-    CPF that nobody has any more gives a row without ``codigo``.
-    """
-
-    def __init__(self, record: str) -> None:
-        self.record = record
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.records = handle.getMapState("records", "codigo string", self.record)
-        self.stored = handle.getValueState("stored", self.record)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        as_record = Row(*RECORD)
-        before = as_record(*self.stored.get()) if self.stored.exists() else None
-        rivals, replaced = [before] if before else [], False
-        for row in rows:
-            replaced |= before is not None and row.codigo == before.codigo
-            if row.saiu:
-                self.records.removeKey((row.codigo,))
-            else:
-                rivals.append(as_record(*(row[c] for c in RECORD)))
-                self.records.updateValue((row.codigo,), tuple(rivals[-1]))
-        if replaced:
-            rivals = [as_record(*values) for values in self.records.values()]
-        now = max(rivals, key=_arrival, default=None)
-        if now is None:
-            self.stored.clear()
-        else:
-            self.stored.update(tuple(now))
-        if now != before:
-            now = now or Row(**dict.fromkeys(RECORD) | {"cpf": key[0]})
-            yield Row(**now.asDict(), hospital_anterior=before.hospital_alocado_id if before else None)
-
-
-def patient_changes(placed: DataFrame) -> DataFrame:
-    """The changes that a stream of cleaned and allocated patient rows makes to the stored patients."""
-    placed = placed.withColumn("recebido_em", F.unix_micros("recebido_em"))
-    record = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in (placed.schema[c] for c in RECORD))
-    of_ids = placed.select(*RECORD).groupBy("codigo").transformWithState(LatestOfId(), f"{record}, saiu boolean", "Append", "None")
-    return of_ids.groupBy("cpf").transformWithState(LatestOfCpf(record), f"{record}, hospital_anterior string", "Append", "None")
+LOG_SCHEMA = "codigo string, chegada struct<recebido_em: timestamp, arquivo: string, linha: bigint>, hospital_alocado_id string, cpf string, saiu boolean, lote long"
 
 
 def start_patient_stream(
@@ -111,60 +42,68 @@ def start_patient_stream(
     checkpoint: str,
     available_now: bool = True,
     after_batch: Callable[[DataFrame, int], None] | None = None,
-    partitions: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start the incremental load of the streaming raw patient rows ``source``.
 
     ``municipios``, ``catalog`` and ``hospitais`` are the stored reference
-    tables (read once, static). With ``available_now`` the queries read every
-    file present and stop; otherwise they keep watching for new files.
-    ``after_batch`` is called with each batch's changes and its id, for tables kept
-    current from them. ``partitions`` is how many the state is kept in, for the
-    checkpoint's whole life (by default, as many as there are cores).
-
-    Returns two queries: one carries the state, the other notes every row read, for the rejects.
+    tables (read once, static). With ``available_now`` the query reads every
+    file present and stops; otherwise it keeps watching for new files.
+    ``after_batch`` is called with each batch's cleaned and allocated rows and its id.
     """
-    spark = source.sparkSession
     typed = entities.type_patients(source, municipios, catalog)
-    placed = allocation.allocate_patients_nearest(typed.where("_motivo is null"), hospitais, municipios)
+    placed = allocation.allocate_patients_nearest(typed, hospitais, municipios).select(*STORED_COLUMNS, *ARRIVAL_ORDER, "_motivo")
 
-    def keep_changes(changes: DataFrame, batch_id: int) -> None:
-        path = f"{store.rstrip('/')}/{CHANGES}/lote={batch_id}"
-        changes.write.mode("overwrite").parquet(path)
+    def keep_rows(rows: DataFrame, batch_id: int) -> None:
+        path = f"{store.rstrip('/')}/{READ_ROWS}/lote={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
         if after_batch is not None:
-            after_batch(spark.read.schema(changes.schema).parquet(path), batch_id)
+            after_batch(rows.sparkSession.read.schema(rows.schema).parquet(path), batch_id)
 
-    changes = patient_changes(placed).writeStream.foreachBatch(keep_changes).option("checkpointLocation", f"{checkpoint}/estado")
-    noted = typed.select("arquivo", "linha", "_motivo").writeStream.format("parquet").option("path", f"{store.rstrip('/')}/{READ_ROWS}").option("checkpointLocation", f"{checkpoint}/lidos")
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    # A query takes these settings over when it starts.
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB, "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        return [writer.trigger(**trigger).start() for writer in (changes, noted)]
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return placed.writeStream.foreachBatch(keep_rows).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def note_changes(rows: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Log what a batch's ``rows`` change, and return who is stored under each CPF concerned.
+
+    The log has a row for each id whose latest record the batch brought, and one with
+    ``saiu`` for the CPF that the id had before, if it was another. Returns
+    (cpf, hospital_anterior, hospital_alocado_id): the hospitals of the patient stored before and after the batch.
+    """
+    spark, log = rows.sparkSession, f"{store.rstrip('/')}/{CHANGES}"
+    came = rows.where("_motivo is null").select("codigo", "cpf", F.struct(*ARRIVAL_ORDER).alias("chegada"), "hospital_alocado_id")
+    newest = latest_per_key(came, ["codigo"], ["chegada"])
+    # The first batch has no log to read yet.
+    earlier = spark.read.schema(LOG_SCHEMA).parquet(log).where(F.col("lote") < batch_id) if batch_id else spark.createDataFrame([], LOG_SCHEMA)
+
+    known = latest_per_key(earlier.where("not saiu").join(newest.select("codigo"), "codigo", "left_semi"), ["codigo"], ["lote"])
+    known = known.select("codigo", F.col("cpf").alias("_cpf"), F.col("chegada").alias("_chegada"))
+    newer = newest.join(known, "codigo", "left").where("_chegada is null or _chegada < chegada")
+    comes = F.struct("cpf", F.lit(False).alias("saiu"))
+    leaves = F.when(F.col("_cpf") != F.col("cpf"), F.struct(F.col("_cpf").alias("cpf"), F.lit(True).alias("saiu")))
+    noted = newer.select("codigo", "chegada", "hospital_alocado_id", F.inline(F.array_compact(F.array(comes, leaves))))
+    noted.write.mode("overwrite").parquet(f"{log}/lote={batch_id}")
+
+    new = spark.read.schema(noted.schema).parquet(f"{log}/lote={batch_id}").withColumn("lote", F.lit(batch_id).cast("long"))
+    concerned = earlier.join(new.select("cpf"), "cpf", "left_semi").unionByName(new)
+    state = F.struct("saiu", "chegada", "hospital_alocado_id")
+    ids = concerned.groupBy("cpf", "codigo").agg(F.max_by(state, "lote").alias("now"), F.max_by(state, F.when(F.col("lote") < batch_id, F.col("lote"))).alias("before"))
+
+    def stored(when: str) -> Column:
+        return F.max_by(f"{when}.hospital_alocado_id", F.when(~F.col(f"{when}.saiu"), F.col(f"{when}.chegada")))
+
+    return ids.groupBy("cpf").agg(stored("before").alias("hospital_anterior"), stored("now").alias("hospital_alocado_id"))
 
 
 def publish_patients(spark: SparkSession, store: str) -> DataFrame:
-    """Make the stored patients table of all changes so far, with its rejected rows, and return it."""
-    changes = spark.read.parquet(f"{store.rstrip('/')}/{CHANGES}")
-    current = latest_per_key(changes, ["cpf"], ["lote"]).where("codigo is not null")
-    write_stored(current.select(*STORED_COLUMNS), store, "pacientes")
-    load = EntityLoad("pacientes", spark.read.parquet(f"{store.rstrip('/')}/{READ_ROWS}"), ["codigo"], _stored=current)
+    """Make the stored patients table of all rows so far, with its rejected rows, and return it."""
+    load = EntityLoad("pacientes", spark.read.parquet(f"{store.rstrip('/')}/{READ_ROWS}"), ["codigo"], extra_keys=[["cpf"]])
+    load.keep_stored()
+    write_stored(load.stored_full.select(*STORED_COLUMNS), store, "pacientes")
     write_stored(load.rejected, store, "pacientes_rejeitados")
     return read_stored(spark, store, "pacientes")
 
 
-def finish(queries: list[StreamingQuery]) -> None:
-    """Wait for queries that read what is there and stop; raise what went wrong in one."""
-    for query in queries:
-        query.awaitTermination()
-
-
 def load_patients_incremental(
     spark: SparkSession,
     source: DataFrame,
@@ -176,5 +115,5 @@ def load_patients_incremental(
 ) -> DataFrame:
     """Run the incremental load over every file available now and return the
     stored patients table."""
-    finish(start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint))
+    start_patient_stream(source, municipios, catalog, hospitais, store, checkpoint).awaitTermination()
     return publish_patients(spark, store)

@@ -66,3 +66,15 @@ def test_stream_equals_batch_load_and_reads_only_its_own_keys(spark, references,
     changes = spark.read.parquet(f"{target}/{patients.CHANGES}")
     last = changes.where(F.col("lote") == changes.agg(F.max("lote")).first()[0]).collect()
     assert [(r.cpf, r.hospital_alocado_id) for r in last] == [("99", "h1")]
+
+
+def test_changes_follow_an_id_to_another_cpf(spark, scratch):
+    columns = "codigo string, cpf string, recebido_em timestamp, arquivo string, linha long, hospital_alocado_id string, _motivo string"
+    row = lambda code, cpf, day, hospital, reason=None: (code, cpf, datetime(2025, 1, day), "f.csv", 1, hospital, reason)
+    batches = [
+        [row("a", "1", 1, "h1"), row("b", "1", 2, "h2"), row("c", "3", 2, "h3", "regra")],
+        [row("b", "2", 3, "h3")],  # a takes the place that b leaves
+        [row("b", "1", 1, "h1"), row("a", "1", 4, None)],  # b's record is an old one
+    ]
+    told = [{r.cpf: (r.hospital_anterior, r.hospital_alocado_id) for r in patients.note_changes(spark.createDataFrame(b, columns), n, scratch).collect()} for n, b in enumerate(batches)]
+    assert told == [{"1": (None, "h2")}, {"1": ("h2", "h1"), "2": (None, "h3")}, {"1": ("h1", None)}]
