@@ -112,3 +112,14 @@ def test_points_come_back_from_their_text(spark):
     texts = spark.createDataFrame([("POINT(-46.6 -23.5)",), (" POINT ( 1e1 2 ) ",), ("POINT(1)",), ("",), (None,)], "t string")
     got = texts.select(point_lat("t"), point_lon("t")).collect()
     assert [tuple(r) for r in got] == [(-23.5, -46.6), (2.0, 10.0), (None, None), (None, None), (None, None)]
+
+
+def test_cleaning_rules_work_a_value_out_once(spark):
+    """A rule that repeats its input in the plan computes it again for each repeat."""
+    rows = spark.createDataFrame([("x", "f", 1)], "codigo string, arquivo string, linha long")
+
+    def uses(rule, step):
+        return rows.select(rule.alias("out"))._jdf.queryExecution().optimizedPlan().toString().count(step)
+
+    assert uses(repair_id("codigo", "pacientes"), "lower(") == 1
+    assert uses(classify("codigo"), "upper(") <= 3  # the letter itself, and its tests for D and H
