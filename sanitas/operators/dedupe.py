@@ -1,6 +1,6 @@
 """Keeping one row per key: the latest arrival wins.
 
-Winners are picked with a ``max_by`` aggregate rather than a window. The
+Winners are picked with a ``max`` aggregate rather than a window. The
 aggregate is combined map-side before the shuffle, so a hot key (one id or CPF
 repeated across a third of the input) reaches the reducer as one partial row
 per map task instead of as one huge window partition.
@@ -22,7 +22,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = AR
     null key are grouped together; filter them first when they must not collide."""
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    winner = F.max_by(F.struct(*payload), F.struct(*order)).alias("_w")
+    # The order comes first in the struct that is compared, so its columns are sent once, not with the row as well.
+    first = [c for c in order if c in payload]
+    winner = F.max(F.struct(*first, *[c for c in payload if c not in first])).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 

@@ -63,8 +63,13 @@ KEYS = {
 
 
 def _rules(*checks: tuple[Column, str]) -> Column:
-    """Sorted tags of the rules a row breaks."""
-    return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(tag)) for cond, tag in checks])))
+    """Sorted tags of the rules a row breaks.
+
+    The tags are put in order here and nulls are taken out as a set, since a function
+    with a lambda would keep all that the conditions work out from being compiled.
+    """
+    tags = [F.when(cond, F.lit(tag)) for cond, tag in sorted(checks, key=lambda check: check[1])]
+    return F.array_except(F.array(*tags), F.array(F.lit(None).cast("string")))
 
 
 def _not_null(c: str) -> tuple[Column, str]:
@@ -214,6 +219,7 @@ def type_patients(raw: DataFrame, municipios: DataFrame, catalog: DataFrame, req
         repair_id("codigo", "pacientes").alias("codigo"),
         F.col("cpf"),
         fhir_name_or_clean("nome_completo").alias("nome_completo"),
+        F.col("nome_completo").alias("_name"),
         normalize_gender("genero").alias("genero"),
         parse_long("cod_municipio").alias("_cod_municipio"),
         F.col("bairro"),
@@ -226,18 +232,22 @@ def type_patients(raw: DataFrame, municipios: DataFrame, catalog: DataFrame, req
     df = df.join(known_codes, df["_cid_10"] == known_codes["_c_codigo"], "left")
     df = df.withColumn("cod_municipio", F.col("_m_codigo")).withColumn("cid_10", F.col("_c_codigo"))
     df = df.drop("_m_codigo", "_c_codigo", "_cod_municipio", "_cid_10")
+    # Cleaning makes no name null, nor longer unless it came as a list, so most are judged as they came. A filter
+    # on the reasons, which Spark applies before the columns are made, then doesn't clean each name once more.
+    may_be_long = (F.length("_name") > 255) | F.col("_name").contains("[")
+    too_long, tag = _max_len("nome_completo", 255)
     df = df.withColumn(
         "_regras",
         _rules(
             (F.coalesce(~F.col("genero").isin("M", "F"), F.lit(False)), "genero:check"),
             _max_len("cpf", 11),
-            _not_null("nome_completo"),
-            _max_len("nome_completo", 255),
+            (F.col("_name").isNull(), "nome_completo:null"),
+            (may_be_long & too_long, tag),
             _max_len("bairro", 150),
         ),
     )
     drops = [(F.col("cpf").isNull(), "sem_cpf")] if require_cpf else []
-    return _finish(df, drops)
+    return _finish(df.drop("_name"), drops)
 
 
 @dataclass

@@ -134,3 +134,8 @@ def test_a_new_store_gets_all_tables_even_without_files(spark, raw, scratch):
     summary = {r.tabela: (r.linhas, r.substituida) for r in etl.load_tables(spark, {"pacientes_raw": raw["pacientes_raw"]}, scratch).collect()}
     assert summary == {name: (2, True) if name == "pacientes" else (0, False) for name in store.ALL_TABLES}
     assert {r.cid_10 for r in store.read_stored(spark, scratch, "pacientes").collect()} == {None}
+
+
+def test_rows_are_refused_by_conditions_that_spark_compiles(spark, raw):
+    passing = HealthModel(raw, spark=spark).pacientes_load.passing
+    assert "lambda" not in passing._jdf.queryExecution().optimizedPlan().toString()
