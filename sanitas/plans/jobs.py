@@ -178,7 +178,7 @@ def unplaced_patients_by_specialty(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_patients_capacity(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return allocation.allocate_patients_capacity(m.unplaced_patients, m.hospitais, m.municipios)
+    return allocation.allocate_patients_capacity(m.patients_with("cid_10", "cod_municipio"), m.hospitais, m.municipios)
 
 
 # ---------------------------------------------------------------- reports

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.operators import allocation, entities
+from sanitas.operators.dedupe import ARRIVAL_ORDER
 from sanitas.operators.entities import PROVENANCE, EntityLoad
 from sanitas.session import materialize
 from sanitas.sources import fhir, hl7
@@ -118,6 +119,11 @@ class HealthModel:
         """Stored patients without a hospital, for jobs that don't need the nearest-hospital search."""
         return self.pacientes_load.stored
 
+    def patients_with(self, *columns: str) -> DataFrame:
+        """Stored patients without a hospital: their id and only these columns, so that picking the stored rows sends no others."""
+        typed = self.pacientes_load.typed.select("codigo", "cpf", *ARRIVAL_ORDER, *columns, "_motivo", "_regras")
+        return EntityLoad("pacientes", typed, ["codigo"], extra_keys=[["cpf"]]).stored_full.select("codigo", *columns)
+
     @cached_property
     def pacientes(self) -> DataFrame:
         """Stored patients with their nearest-hospital allocation."""

@@ -139,3 +139,11 @@ def test_a_new_store_gets_all_tables_even_without_files(spark, raw, scratch):
 def test_rows_are_refused_by_conditions_that_spark_compiles(spark, raw):
     passing = HealthModel(raw, spark=spark).pacientes_load.passing
     assert "lambda" not in passing._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_patients_with_few_columns_are_the_stored_ones(spark, raw):
+    m = HealthModel(raw, spark=spark)
+    wanted = m.unplaced_patients.select("codigo", "cid_10", "cod_municipio")
+    got = m.patients_with("cid_10", "cod_municipio")
+    assert got.columns == wanted.columns and sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+    assert "bairro" not in got._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 2)[1]
