@@ -86,20 +86,28 @@ def possible_duplicates(pacientes: DataFrame) -> DataFrame:
     once a character is left out of either or both. So each distinct name of
     a municipality is keyed by itself and by what remains without each of its
     characters, names that share a key are compared, and only then do patients join.
+    Keys and names meet as numbers, since each name has a key for every character.
 
     Returns (codigo_a, codigo_b, cod_municipio, diferenca), codigo_a being the
     smaller id and diferenca 0 for equal names, else 1. Each pair comes once.
     """
     name = F.regexp_replace(fold_full("nome_completo"), f"{WS_CLASS}+", " ")
     people = saved(pacientes.select("codigo", "cod_municipio", name.alias("name")).where(F.col("cod_municipio").isNotNull() & (F.col("name") != "")))
-    names = people.groupBy("cod_municipio", "name").agg(F.count(F.lit(1)).alias("n"))
-    without = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))))
-    keyed = saved(names.select("cod_municipio", "name", F.explode(F.array_distinct(F.array_append(without, F.xxhash64("name")))).alias("key")))
+    names = saved(people.groupBy("cod_municipio", "name").agg(F.count(F.lit(1)).alias("n")).withColumn("id", F.monotonically_increasing_id()))
+    key = lambda text: F.xxhash64("cod_municipio", text)
+    without = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: key(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))))
+    keyed = names.select("id", F.explode(F.array_distinct(F.array_append(without, key(F.col("name"))))).alias("key"))
+    # Few names share a key, as they all are one character longer than the same text or that text, so a list of them is short.
+    # Nearly every key is new, so nothing would be gained by making lists before the keys are sent.
+    sharing = keyed.repartition("key").groupBy("key").agg(F.collect_list("id").alias("ids")).where(F.size("ids") > 1)
+    meeting = sharing.select("ids", F.explode("ids").alias("id")).select("id", F.explode("ids").alias("with")).where("id < with").distinct()
+    # Once written, their size is known, and if they are few the names needn't be shuffled to meet them.
+    meeting = saved(meeting)
     near = (
-        keyed.join(keyed.withColumnRenamed("name", "other"), ["cod_municipio", "key"])
-        .where((F.col("name") < F.col("other")) & (F.levenshtein("name", "other", 1) == 1))
+        meeting.join(names.select("id", "cod_municipio", "name"), "id")
+        .join(names.select(F.col("id").alias("with"), F.col("name").alias("other")), "with")
+        .where(F.levenshtein("name", "other", 1) == 1)
         .select("cod_municipio", "name", "other", F.lit(1).alias("diferenca"))
-        .distinct()
     )
     alike = near.unionByName(names.where("n > 1").select("cod_municipio", "name", F.col("name").alias("other"), F.lit(0).alias("diferenca")))
     pairs = people.join(alike, ["cod_municipio", "name"]).join(people.select("cod_municipio", F.col("name").alias("other"), F.col("codigo").alias("_with")), ["cod_municipio", "other"])

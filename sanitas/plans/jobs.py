@@ -353,8 +353,8 @@ def find_possible_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """
     m = _model(spark, root)
     sent = saved(uploads.read_uploads(m.raw["envios_pacientes"], "pacientes"))
-    uploaded = saved(EntityLoad("pacientes", entities.type_patients(sent, m.municipios, m.cid10), ["codigo"], extra_keys=[["cpf"]]).stored)
-    others = m.unplaced_patients.join(uploaded.select("codigo"), "codigo", "left_anti")
+    uploaded = saved(EntityLoad("pacientes", entities.type_patients(sent, m.municipios, m.cid10), ["codigo"], extra_keys=[["cpf"]]).stored.select("codigo", "nome_completo", "cod_municipio"))
+    others = m.patients_with("nome_completo", "cod_municipio").join(uploaded.select("codigo"), "codigo", "left_anti")
     return records.possible_duplicates(others.unionByName(uploaded))
 
 

@@ -1,8 +1,10 @@
 import random
 from datetime import datetime
 
+from sanitas.operators import records
 from sanitas.operators.components import bipartite_components, connected_components
 from sanitas.operators.records import patient_history, possible_duplicates
+from sanitas.session import saved
 
 
 def test_components_match_union_find(spark):
@@ -71,6 +73,16 @@ def test_possible_duplicates_equal_a_plain_comparison_of_all_names(spark):
     assert len(got) == len(set(got)) and set(got) == wanted and ("q1", "q2", 3, 0) in wanted
 
 
+def test_possible_duplicates_write_no_row_for_each_character(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(records, "saved", lambda df: written.append(df.count()) or saved(df))
+    rows = [(f"p{i:02d}", 1, f"nome muito comprido {i:02d}") for i in range(50)]
+    found = possible_duplicates(spark.createDataFrame(rows, "codigo string, cod_municipio long, nome_completo string")).count()
+    # Two numbers from 00 to 49 share their tens or their ones.
+    assert found == 5 * 45 + 10 * 10
+    assert written and max(written) <= 2 * found
+
+
 def test_history_has_a_version_for_each_change(spark):
     day = lambda d: datetime(2025, 3, d)
     one, two = "0" * 31 + "1", "0" * 31 + "2"
