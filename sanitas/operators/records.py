@@ -70,12 +70,14 @@ def link_patient_records(raw: DataFrame, fhir: DataFrame, hl7: DataFrame) -> Dat
         F.concat(F.lit("id:"), repair_id("codigo", "pacientes")).alias("_id"),
         F.concat(F.lit("cpf:"), cpf_key("cpf")).alias("_cpf"),
     )
-    edges = keyed.select("registro", F.col("_id").alias("chave")).unionByName(
-        keyed.where(F.col("_cpf").isNotNull()).select("registro", F.col("_cpf").alias("chave"))
+    # Records are numbered once, so that the rounds of the search sort and send numbers, not long keys.
+    keyed = saved(keyed.withColumn("_n", F.monotonically_increasing_id()))
+    edges = keyed.select("_n", F.col("_id").alias("chave")).unionByName(
+        keyed.where(F.col("_cpf").isNotNull()).select("_n", F.col("_cpf").alias("chave"))
     )
-    labels = bipartite_components(edges, "registro", "chave").withColumnRenamed("component", "pessoa")
-    sizes = labels.groupBy("pessoa").agg(F.count(F.lit(1)).alias("tamanho"))
-    return labels.join(sizes, "pessoa").select("registro", "pessoa", "tamanho")
+    labels = saved(keyed.select("_n", "registro").join(bipartite_components(edges, "_n", "chave"), "_n").select("registro", "component"))
+    persons = labels.groupBy("component").agg(F.min("registro").alias("pessoa"), F.count(F.lit(1)).alias("tamanho"))
+    return labels.join(persons, "component").select("registro", "pessoa", "tamanho")
 
 
 def possible_duplicates(pacientes: DataFrame) -> DataFrame:

@@ -83,6 +83,18 @@ def test_possible_duplicates_write_no_row_for_each_character(spark, monkeypatch)
     assert written and max(written) <= 2 * found
 
 
+def test_records_are_linked_through_numbers(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(records, "bipartite_components", lambda edges, record, key: seen.append(dict(edges.dtypes)[record]) or bipartite_components(edges, record, key))
+    ids = [f"{n:032x}" for n in range(4)]
+    raw = spark.createDataFrame([("b", 1, ids[0], "1" * 11), ("b", 1, ids[0], "1" * 11), ("a", 2, ids[1], "1" * 11), ("a", 3, ids[3], None)], "arquivo string, linha long, codigo string, cpf string")
+    fhir = spark.createDataFrame([("c", 1, ids[1], "2" * 11)], raw.schema)
+    hl7 = spark.createDataFrame([("d", 1, ids[2], None)], "arquivo string, mensagem int, codigo string, cpf string")
+    got = sorted(map(tuple, records.link_patient_records(raw, fhir, hl7).collect()))
+    assert got == [("fhir|c|1", "fhir|c|1", 3), ("hl7|d|1", "hl7|d|1", 1), ("raw|a|2", "fhir|c|1", 3), ("raw|a|3", "raw|a|3", 1), ("raw|b|1", "fhir|c|1", 3)]
+    assert seen == ["bigint"]
+
+
 def test_history_has_a_version_for_each_change(spark):
     day = lambda d: datetime(2025, 3, d)
     one, two = "0" * 31 + "1", "0" * 31 + "2"
