@@ -256,3 +256,26 @@ def folder_of_hospitals(scratch):
     with open(os.path.join(scratch, "h.jsonl"), "w") as fh:
         fh.write(json.dumps({keys[c]: v for c, v in row.items()}))
     return scratch, tuple(row[c] for c in CSV_HEADERS["hospitais"].values())
+
+
+@pytest.mark.parametrize("unlisted", [0, 2, 60])
+def test_many_small_hl7_files_are_found_through_their_folder(spark, tmp_path, unlisted):
+    from sanitas.sources import files, hl7
+
+    # Made up for the test: two messages a file, and names with a comma, a space and an ending in capitals.
+    names = [f"a, {n} é.{'HL7' if n % 2 else 'hl7'}" for n in range(40)]
+    for name in [*names, *[f"outro {n}.hl7" for n in range(unlisted)], "notas.txt"]:
+        (tmp_path / name).write_text("MSH|1\nPID|1||p\nMSH|2\nPID|1||q\n", encoding="utf-8")
+    assert files.names_in(spark, str(tmp_path)) == {p.name for p in tmp_path.iterdir()}
+    assert files.names_in(spark, f"{tmp_path}/nao_existe") == set()
+
+    paths = [f"{tmp_path}/{name}" for name in names]
+    found = files.read_text(spark, paths)
+    roots = found._jdf.queryExecution().analyzed().collectLeaves().head().relation().location().rootPaths().size()
+    assert roots == (40 if unlisted > 40 else 1)
+    got = sorted((r.arquivo, r.mensagem) for r in hl7.scan_hl7_messages(spark, paths).collect())
+    assert got == sorted((name, n) for name in names for n in (1, 2))
+
+    (tmp_path / "mais").mkdir()
+    (tmp_path / "mais" / "outro.hl7").write_text("MSH|1\nPID|1||p\n")
+    assert hl7.scan_hl7_messages(spark, paths).count() == 80
