@@ -16,6 +16,8 @@ top-k that Spark limits map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,7 +156,7 @@ def nearest_hospitals(hospitais: DataFrame, municipios: DataFrame) -> DataFrame:
 POOL_BROADCAST_ROWS = 1_000_000
 
 
-def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame) -> DataFrame:
+def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, municipios: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda lookup: lookup) -> DataFrame:
     """Nearest hospital treating each patient's diagnosis, with fallbacks.
 
     The needed specialty is the default rule's specialty of ``cid_10``, folded.
@@ -172,10 +174,12 @@ def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, munici
     Distances compare rounded to six decimals; ties go to the smallest id.
     The policy is evaluated once per (municipality, specialty) and joined back
     to patients through broadcast lookups, so patient rows are shuffled only
-    for the pool fallback. Returns ``pacientes`` with ``hospital_alocado_id``.
+    for the pool fallback. ``keep`` is applied to these lookups: for a stream of patients
+    it writes them once, so that not every batch works them out again.
+    Returns ``pacientes`` with ``hospital_alocado_id``.
     """
     near_spec, spec_first = nearest_specialists(hospitais, municipios)
-    near_spec, near_any = near_spec.drop("distance_km"), nearest_hospitals(hospitais, municipios)
+    near_spec, spec_first, near_any = keep(near_spec.drop("distance_km")), keep(spec_first), keep(nearest_hospitals(hospitais, municipios))
 
     # Pool size and the smallest hospital id are the only numbers the driver
     # needs; one small aggregate over the hospitals gives both.
@@ -200,7 +204,7 @@ def allocate_patients_nearest(pacientes: DataFrame, hospitais: DataFrame, munici
     in_pool = F.col("_spec_min").isNull() & F.col("_plat").isNull()
     p = p.withColumn("_choice", choice)
     if pool_size > 0:
-        indexed = _position_index(pool.select("codigo"), "codigo").select(F.col("codigo").alias("_pool_h"), F.col("_pos"))
+        indexed = keep(_position_index(pool.select("codigo"), "codigo").select(F.col("codigo").alias("_pool_h"), F.col("_pos")))
         # Patients outside the pool get a negative, spread-out key so the join
         # has no hot null key.
         pos = F.when(in_pool, F.pmod(hash_index("codigo"), F.lit(pool_size))).otherwise(

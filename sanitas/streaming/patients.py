@@ -27,6 +27,7 @@ from sanitas.operators import allocation, entities
 from sanitas.operators.dedupe import ARRIVAL_ORDER, latest_per_key
 from sanitas.operators.entities import EntityLoad
 from sanitas.plans.store import read_stored, write_stored
+from sanitas.session import saved
 
 CHANGES, READ_ROWS = "_pacientes_mudancas", "_pacientes_lidos"
 STORED_COLUMNS = [*entities.STORED_COLUMNS["pacientes"], "hospital_alocado_id"]
@@ -51,7 +52,7 @@ def start_patient_stream(
     ``after_batch`` is called with each batch's cleaned and allocated rows and its id.
     """
     typed = entities.type_patients(source, municipios, catalog)
-    placed = allocation.allocate_patients_nearest(typed, hospitais, municipios).select(*STORED_COLUMNS, *ARRIVAL_ORDER, "_motivo")
+    placed = allocation.allocate_patients_nearest(typed, hospitais, municipios, keep=saved).select(*STORED_COLUMNS, *ARRIVAL_ORDER, "_motivo")
 
     def keep_rows(rows: DataFrame, batch_id: int) -> None:
         path = f"{store.rstrip('/')}/{READ_ROWS}/lote={batch_id}"

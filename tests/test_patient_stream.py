@@ -78,3 +78,14 @@ def test_changes_follow_an_id_to_another_cpf(spark, scratch):
     ]
     told = [{r.cpf: (r.hospital_anterior, r.hospital_alocado_id) for r in patients.note_changes(spark.createDataFrame(b, columns), n, scratch).collect()} for n, b in enumerate(batches)]
     assert told == [{"1": (None, "h2")}, {"1": ("h2", "h1"), "2": (None, "h3")}, {"1": ("h1", None)}]
+
+
+def test_batches_share_the_hospital_lookups(spark, references, scratch, capsys):
+    row = ("p1", "1", "Ana", "F", "1", None, None, "J45", "csv", "f.csv", 1, datetime(2025, 1, 1))
+    spark.createDataFrame([row], RAW).write.parquet(f"{scratch}/landing")
+    query = patients.start_patient_stream(spark.readStream.schema(RAW).parquet(f"{scratch}/landing"), *references, f"{scratch}/store", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    # Finding the nearest hospitals takes windows and aggregates, placing a batch's patients only joins.
+    assert "Join" in plan and "Window" not in plan and "Aggregate" not in plan
